@@ -145,3 +145,55 @@ def run_quarantine_action_lines(spark, tables_dir: str, out: str | None = None)
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     """Rows per quarantine reason."""
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+# DuckDB statement of the usable lines and the current job and school
+# dimensions, as common table expressions that report statements extend.
+USABLE_ACTIONS_DUCKDB_CTE = r"""
+WITH usable_split AS (
+  SELECT value, arrival_time, string_split(value, chr(9)) AS f FROM action_lines
+),
+usable_text AS (
+  SELECT value, min(arrival_time) AS arrival_time FROM usable_split
+  WHERE len(f) >= 6
+    AND TRY_CAST(regexp_extract(f[3], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(regexp_extract(f[5], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(regexp_extract(f[6], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) IS NOT NULL
+    AND regexp_matches(f[3], '^ *[+-]?[0-9]+ *$')
+    AND regexp_matches(f[5], '^ *[+-]?[0-9]+ *$')
+    AND regexp_matches(f[6], '^ *[+-]?[0-9]+ *$')
+    AND regexp_matches(f[4], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND regexp_matches(f[1], '^ *[+-]?(0+[.]?[0-9]*|[.][0-9]+) *$')
+  GROUP BY value
+),
+usable AS (
+  SELECT value, arrival_time,
+         lower(trim(f[2], ' ')) AS action,
+         CAST(regexp_extract(f[3], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS user_id,
+         CAST(regexp_extract(f[5], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS school_id,
+         CAST(regexp_extract(f[6], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS job_id,
+         strptime(f[4], '%Y-%m-%d %H:%M:%S') AS event_time,
+         CAST(substr(f[4], 1, 10) AS DATE) AS event_date
+  FROM (SELECT value, arrival_time, string_split(value, chr(9)) AS f FROM usable_text)
+),
+job_candidates AS (
+  SELECT value, f,
+         TRY_CAST(regexp_extract(f[1], '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS job_id,
+         try_strptime(f[5], '%Y-%m-%d %H:%M:%S') AS updated_at
+  FROM (SELECT value, string_split(value, chr(9)) AS f FROM job_lines)
+  WHERE len(f) >= 51 AND regexp_matches(f[1], '^ *[+-]?[0-9]+ *$')
+    AND regexp_matches(f[5], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+),
+current_job AS (
+  SELECT job_id, updated_at, value, f, CASE WHEN f[3] = '' THEN NULL ELSE f[3] END AS region_id
+  FROM job_candidates
+  WHERE job_id IS NOT NULL AND updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY updated_at DESC, value DESC) = 1
+),
+current_school AS (
+  SELECT id AS school_id, name, city_code, upper(trim(region_code, ' ')) AS region_code
+  FROM schools
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+)
+"""
