@@ -5,7 +5,8 @@ datetime parsing), so they stay inside whole-stage code generation and never
 call into Python. Each guard is a plain regular expression so that the same
 rule can be stated in other SQL engines.
 
-Blanks are ASCII spaces. Digits are ASCII digits only.
+Blanks are ASCII spaces. Digits are ASCII digits only. Patterns are anchored at
+the very end of the text, so a trailing line break is never taken for a blank.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign, ASCII digits, outer blanks. Group 1 is the number.
-INTEGER_TEXT = r"^ *([+-]?[0-9]+) *$"
+INTEGER_TEXT = r"^ *([+-]?[0-9]+) *\z"
 
 # Plain decimal text: optional sign, digits with at most one point, outer blanks.
-PLAIN_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+PLAIN_DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 # Plain decimal text whose value truncates toward zero to 0: the integer part is
 # all zeros or absent. Checked on the text so that no digit is ever rounded.
-ZERO_DECIMAL = r"^ *[+-]?(0+\.?[0-9]*|\.[0-9]+) *$"
+ZERO_DECIMAL = r"^ *[+-]?(0+\.?[0-9]*|\.[0-9]+) *\z"
 
 # Integer part of plain decimal text, sign kept: group 1 sign, group 2 digits.
 DECIMAL_PARTS = r"^ *([+-]?)([0-9]*)"
@@ -29,11 +30,10 @@ DECIMAL_PARTS = r"^ *([+-]?)([0-9]*)"
 # Numeric text read as a double: optional sign, then digits with at most one
 # point or a point then digits, optional exponent; or optional sign and inf or
 # infinity; or nan. Case is ignored and outer blanks are allowed.
-NUMERIC_TEXT = r"(?i)^ *([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan) *$"
+NUMERIC_TEXT = r"(?i)^ *([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan) *\z"
 
 # Event times are written exactly as yyyy-MM-dd HH:mm:ss, in UTC.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssX"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def fields_of(value: Column | str, sep: str = "\t") -> Column:
@@ -42,19 +42,47 @@ def fields_of(value: Column | str, sep: str = "\t") -> Column:
 
 
 def field(fields: Column | str, position: int) -> Column:
-    """Field at a 0-based position, NULL when the line is too short."""
+    """Field at a 0-based position of a split line, NULL when the line is too short."""
     return F.get(_col(fields), position)
 
 
+def field_count(value: Column | str, sep: str = "\t") -> Column:
+    """Number of ``sep``-separated fields of a line (an empty line has one)."""
+    v = _col(value)
+    return F.length(v) - F.length(F.replace(v, F.lit(sep), F.lit(""))) + 1
+
+
+def raw_field(value: Column | str, position: int, sep: str = "\t") -> Column:
+    """Field at a 0-based position for a line known to be wide enough.
+
+    Plain string scans with no guard, so the generated code stays small.
+    """
+    return F.substring_index(F.substring_index(_col(value), sep, position + 1), sep, -1)
+
+
+def tab_field(value: Column | str, position: int, sep: str = "\t") -> Column:
+    """Field at a 0-based position, read straight from the line text.
+
+    No array is built, so the expression stays cheap when the optimizer
+    repeats it in several predicates. NULL when the line is too short.
+    """
+    v = _col(value)
+    piece = F.substring_index(F.substring_index(v, sep, position + 1), sep, -1)
+    return F.when(field_count(v, sep) > position, piece)
+
+
 def is_integer_text(text: Column) -> Column:
     """True when text is integer text of any length; NULL text is not."""
     return F.coalesce(text.rlike(INTEGER_TEXT), F.lit(False))
 
 
 def integer_value(text: Column) -> Column:
-    """The 64-bit value of integer text; NULL for other text or on overflow."""
-    digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    return F.when(is_integer_text(text), digits.try_cast("bigint"))
+    """The 64-bit value of integer text; NULL for other text or on overflow.
+
+    Once the guard has admitted only blanks, a sign and digits, Spark's cast
+    reads the text exactly (it ignores the outer blanks).
+    """
+    return F.when(is_integer_text(text), text.try_cast("bigint"))
 
 
 def is_plain_decimal(text: Column) -> Column:
@@ -83,18 +111,11 @@ def is_numeric_text(text: Column) -> Column:
 def numeric_value(text: Column, default: float = 0.0) -> Column:
     """Read numeric text as a double; any other text, NULL included, is ``default``.
 
-    ``inf``, ``infinity`` and ``nan`` keep their special values. The guard runs
-    first because Spark's cast alone would also accept forms such as ``1d``.
+    ``inf``, ``infinity`` and ``nan`` keep their special values (Spark's cast
+    reads them in any case). The guard runs first because the cast alone would
+    also accept forms such as ``1d``.
     """
-    trimmed = F.trim(text)
-    lowered = F.lower(trimmed)
-    special = (
-        F.when(lowered == "nan", F.lit(float("nan")))
-        .when(lowered.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(lowered.isin("-inf", "-infinity"), F.lit(float("-inf")))
-    )
-    parsed = F.coalesce(special, trimmed.try_cast("double"))
-    return F.when(is_numeric_text(text), parsed).otherwise(F.lit(default))
+    return F.when(is_numeric_text(text), text.try_cast("double")).otherwise(F.lit(default))
 
 
 def utc_timestamp_of(text: Column) -> Column:
@@ -104,8 +125,16 @@ def utc_timestamp_of(text: Column) -> Column:
     session time zone; impossible dates such as February 30 give NULL.
     """
     exact = F.coalesce(text.rlike(EVENT_TIME_PATTERN), F.lit(False))
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_FORMAT))
-    return F.when(exact, parsed)
+    return F.when(exact, utc_timestamp_unchecked(text))
+
+
+def utc_timestamp_unchecked(text: Column) -> Column:
+    """Timestamp of text already known to have the exact event-time shape.
+
+    The cast validates the calendar (February 30 and hour 24 give NULL) and
+    the appended ``Z`` fixes the zone to UTC.
+    """
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
 
 
 def utc_date_of(text: Column) -> Column:

@@ -18,14 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import (
-    field,
-    fields_of,
+    field_count,
     integer_value,
-    is_integer_text,
-    is_plain_decimal,
-    is_zero_decimal,
+    raw_field,
     truncated_decimal,
     utc_timestamp_of,
+    utc_timestamp_unchecked,
 )
 from jobtrail.sources.tables import Tables
 
@@ -39,45 +37,78 @@ PARSED_COLUMNS = [
 ACTION_REASONS = ["short", "bad_user", "bad_school", "bad_job", "bad_time", "bad_group"]
 
 
-def failure_reason(fields: Column) -> Column:
-    """The first failed well-formedness check of a split action line, or NULL."""
+# Whole-line shapes, checked with one regular expression per line before any
+# field is read. Fields: 0 group, 1 action, 2 user, 3 event time, 4 school,
+# 5 job, then optional extras.
+_GROUP_ANY = r"[ ]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[ ]*"
+_GROUP_ZERO = r"[ ]*[+-]?(0+[.]?[0-9]*|[.][0-9]+)[ ]*"
+_ID = r"[ ]*[+-]?[0-9]+[ ]*"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ANY = r"[^\t]*"
+_END = r"(\t|\z)"
+
+WELL_FORMED_SHAPE = "^" + r"\t".join([_GROUP_ANY, _ANY, _ID, _TIME, _ID, _ID]) + _END
+USABLE_SHAPE = "^" + r"\t".join([_GROUP_ZERO, _ANY, _ID, _TIME, _ID, _ID]) + _END
+ENRICHABLE_SHAPE = "^" + r"\t".join([_GROUP_ZERO, _ANY, _ID, _ANY, _ID, _ID]) + _END
+
+
+def _values_in_range(value: Column) -> Column:
+    """Ids within 64 bits and a real calendar time, for a line of the right shape."""
     return (
-        F.when(F.size(fields) < MIN_ACTION_FIELDS, F.lit("short"))
-        .when(integer_value(field(fields, 2)).isNull(), F.lit("bad_user"))
-        .when(integer_value(field(fields, 4)).isNull(), F.lit("bad_school"))
-        .when(integer_value(field(fields, 5)).isNull(), F.lit("bad_job"))
-        .when(utc_timestamp_of(field(fields, 3)).isNull(), F.lit("bad_time"))
-        .when(~is_plain_decimal(field(fields, 0)), F.lit("bad_group"))
+        raw_field(value, 2).try_cast("bigint").isNotNull()
+        & raw_field(value, 4).try_cast("bigint").isNotNull()
+        & raw_field(value, 5).try_cast("bigint").isNotNull()
+        & utc_timestamp_unchecked(raw_field(value, 3)).isNotNull()
     )
 
 
-def typed_action_columns(fields: Column) -> list[Column]:
-    """Typed columns of a well-formed split action line."""
-    return [
-        truncated_decimal(field(fields, 0)).alias("bg"),
-        F.lower(F.trim(field(fields, 1))).alias("action"),
-        integer_value(field(fields, 2)).alias("user_id"),
-        utc_timestamp_of(field(fields, 3)).alias("event_time"),
-        integer_value(field(fields, 4)).alias("school_id"),
-        integer_value(field(fields, 5)).alias("job_id"),
-    ]
+def is_well_formed(value: Column) -> Column:
+    """Six or more fields, 64-bit integer ids, an exact UTC time, a decimal group."""
+    return value.rlike(WELL_FORMED_SHAPE) & _values_in_range(value)
+
+
+def is_usable(value: Column) -> Column:
+    """Well-formed and in group 0."""
+    return value.rlike(USABLE_SHAPE) & _values_in_range(value)
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_fields", fields_of(F.col("value")))
+def failure_reason(value: Column) -> Column:
+    """The first failed well-formedness check of an action line, or NULL."""
+    return (
+        F.when(is_well_formed(value), F.lit(None).cast("string"))
+        .when(field_count(value) < MIN_ACTION_FIELDS, F.lit("short"))
+        .when(integer_value(raw_field(value, 2)).isNull(), F.lit("bad_user"))
+        .when(integer_value(raw_field(value, 4)).isNull(), F.lit("bad_school"))
+        .when(integer_value(raw_field(value, 5)).isNull(), F.lit("bad_job"))
+        .when(utc_timestamp_of(raw_field(value, 3)).isNull(), F.lit("bad_time"))
+        .otherwise(F.lit("bad_group"))
+    )
+
+
+def typed_action_columns(value: Column) -> list[Column]:
+    """Typed columns of a well-formed action line."""
+    return [
+        truncated_decimal(raw_field(value, 0)).alias("bg"),
+        F.lower(F.trim(raw_field(value, 1))).alias("action"),
+        raw_field(value, 2).try_cast("bigint").alias("user_id"),
+        utc_timestamp_unchecked(raw_field(value, 3)).alias("event_time"),
+        raw_field(value, 4).try_cast("bigint").alias("school_id"),
+        raw_field(value, 5).try_cast("bigint").alias("job_id"),
+    ]
 
 
 def parse_action_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of the well-formed lines, one per input row, for all groups."""
-    split = _split(lines).where(failure_reason(F.col("_fields")).isNull())
-    typed = split.select("file_name", "line_no", "arrival_time", *typed_action_columns(F.col("_fields")))
+    v = F.col("value")
+    ok = lines.where(is_well_formed(v))
+    typed = ok.select("file_name", "line_no", "arrival_time", *typed_action_columns(v))
     return typed.select(*PARSED_COLUMNS)
 
 
 def quarantine_action_lines(lines: DataFrame) -> DataFrame:
     """Every malformed line with the first check it fails, copied unchanged."""
-    split = _split(lines).withColumn("reason", failure_reason(F.col("_fields")))
-    return split.where(F.col("reason").isNotNull()).select("file_name", "line_no", "arrival_time", "value", "reason")
+    checked = lines.withColumn("reason", failure_reason(F.col("value")))
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "arrival_time", "value", "reason")
 
 
 def usable_actions(lines: DataFrame) -> DataFrame:
@@ -85,17 +116,16 @@ def usable_actions(lines: DataFrame) -> DataFrame:
 
     ``arrival_time`` is the earliest arrival of the text. Lines are filtered
     before the de-duplication shuffle, which carries only the text and the
-    arrival; the typed columns are derived again from the surviving text.
+    arrival and is combined map-side; the typed columns are derived from the
+    surviving text.
     """
-    split = _split(lines.select("value", "arrival_time"))
-    fields = F.col("_fields")
-    ok = split.where(failure_reason(fields).isNull() & is_zero_decimal(field(fields, 0)))
+    v = F.col("value")
+    ok = lines.select("value", "arrival_time").where(is_usable(v))
     distinct = ok.groupBy("value").agg(F.min("arrival_time").alias("arrival_time"))
-    fields = fields_of(F.col("value"))
-    typed = distinct.select("value", "arrival_time", *typed_action_columns(fields))
+    typed = distinct.select("value", "arrival_time", *typed_action_columns(v))
     return typed.select(
         "value", "action", "user_id", "school_id", "job_id", "event_time",
-        F.to_date(F.substring(field(fields, 3), 1, 10)).alias("event_date"),
+        F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"),
         "arrival_time",
     )
 
@@ -106,21 +136,13 @@ def enrichable_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFra
     At least six fields; user, school and job ids are integer text of any
     length; the group is plain decimal text truncating to 0. Repeats stay.
     """
-    split = _split(lines)
-    f = F.col("_fields")
-    ok = (
-        (F.size(f) >= MIN_ACTION_FIELDS)
-        & is_integer_text(field(f, 2))
-        & is_integer_text(field(f, 4))
-        & is_integer_text(field(f, 5))
-        & is_zero_decimal(field(f, 0))
-    )
-    return split.where(ok).select(
-        field(f, 0).alias("bg"),
-        field(f, 2).alias("UserID"),
-        field(f, 5).alias("s_JobId"),
-        field(f, 4).alias("s_SchoolId"),
-        field(f, 1).alias("action"),
+    v = F.col("value")
+    return lines.where(v.rlike(ENRICHABLE_SHAPE)).select(
+        raw_field(v, 0).alias("bg"),
+        raw_field(v, 2).alias("UserID"),
+        raw_field(v, 5).alias("s_JobId"),
+        raw_field(v, 4).alias("s_SchoolId"),
+        raw_field(v, 1).alias("action"),
         *(keep or []),
     )
 

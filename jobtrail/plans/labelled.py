@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.text import field, fields_of, is_numeric_text, numeric_value
+from jobtrail.functions.text import field, field_count, fields_of, is_numeric_text, numeric_value, raw_field
 from jobtrail.operators.records import not_numeric_count
 from jobtrail.sources.tables import Tables
 
@@ -27,18 +27,18 @@ def _split(lines: DataFrame) -> DataFrame:
 
 def example_rows(lines: DataFrame, source: str | None = None) -> DataFrame:
     """Typed examples of lines with at least 11 fields; fields after 10 are ignored."""
-    split = _split(lines).where(F.size("_f") >= MIN_EXAMPLE_FIELDS)
-    f = F.col("_f")
-    cols = [field(f, 0).alias("uid"), numeric_value(field(f, 1)).alias("label")]
-    cols += [numeric_value(field(f, i + 2)).alias(name) for i, name in enumerate(FEATURES)]
+    v = F.col("value")
+    wide = lines.where(field_count(v) >= MIN_EXAMPLE_FIELDS)
+    cols = [raw_field(v, 0).alias("uid"), numeric_value(raw_field(v, 1)).alias("label")]
+    cols += [numeric_value(raw_field(v, i + 2)).alias(name) for i, name in enumerate(FEATURES)]
     if source is not None:
         cols = [F.lit(source).alias("source"), *cols]
-    return split.select(*cols)
+    return wide.select(*cols)
 
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than 11 fields, which are not examples."""
-    return _split(lines).where(F.size("_f") < MIN_EXAMPLE_FIELDS).drop("_f")
+    return lines.where(field_count(F.col("value")) < MIN_EXAMPLE_FIELDS)
 
 
 def parse_labelled_lines(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def training_examples(train: DataFrame) -> DataFrame:
 
 def labelled_vectors(lines: DataFrame) -> DataFrame:
     """uid, label and every remaining field as a list of doubles, for any width."""
-    split = _split(lines).where(F.size("_f") >= 3)
+    split = _split(lines.where(field_count(F.col("value")) >= 3))
     f = F.col("_f")
     rest = F.slice(f, 3, F.size(f) - 2)
     return split.select(
@@ -68,13 +68,13 @@ def labelled_vectors(lines: DataFrame) -> DataFrame:
 
 def _feature_cells(lines: DataFrame, source: str) -> DataFrame:
     """One row per (example, feature) with the raw text and the parsed value."""
-    split = _split(lines).where(F.size("_f") >= MIN_EXAMPLE_FIELDS)
-    f = F.col("_f")
+    v = F.col("value")
+    wide = lines.where(field_count(v) >= MIN_EXAMPLE_FIELDS)
     cells = F.array(*[
-        F.struct(F.lit(name).alias("feature"), field(f, i + 2).alias("text")) for i, name in enumerate(FEATURES)
+        F.struct(F.lit(name).alias("feature"), raw_field(v, i + 2).alias("text")) for i, name in enumerate(FEATURES)
     ])
-    exploded = split.select(F.lit(source).alias("source"), numeric_value(field(f, 1)).alias("label"),
-                            F.inline(cells))
+    exploded = wide.select(F.lit(source).alias("source"), numeric_value(raw_field(v, 1)).alias("label"),
+                           F.inline(cells))
     return exploded.withColumn("x", numeric_value(F.col("text")))
 
 
@@ -123,14 +123,13 @@ def approx_feature_quantiles(
 
 def labelled_line_audit(train: DataFrame, test: DataFrame) -> DataFrame:
     def audit(lines: DataFrame, source: str) -> DataFrame:
-        split = _split(lines)
-        f = F.col("_f")
-        n = F.size(f)
-        label = numeric_value(field(f, 1))
-        coerced = F.when(n >= MIN_EXAMPLE_FIELDS, not_numeric_count([field(f, i) for i in range(2, 11)])).otherwise(0)
-        return split.groupBy(F.lit(source).alias("source"), "file_name").agg(
+        v = F.col("value")
+        n = field_count(v)
+        label = numeric_value(F.when(n >= 2, raw_field(v, 1)))
+        coerced = F.when(n >= MIN_EXAMPLE_FIELDS, not_numeric_count([raw_field(v, i) for i in range(2, 11)])).otherwise(0)
+        return lines.groupBy(F.lit(source).alias("source"), "file_name").agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(field(f, 0) == HEADER_UID).alias("header_lines"),
+            F.count_if(raw_field(v, 0) == HEADER_UID).alias("header_lines"),
             F.count_if(n < MIN_EXAMPLE_FIELDS).alias("short_lines"),
             F.count_if(n > MIN_EXAMPLE_FIELDS).alias("wide_lines"),
             F.count_if(~label.isin(0.0, 1.0) | F.isnan(label)).alias("bad_labels"),
@@ -141,7 +140,7 @@ def labelled_line_audit(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _uids(lines: DataFrame) -> DataFrame:
-    uid = field(fields_of(F.col("value")), 0)
+    uid = raw_field(F.col("value"), 0)
     return lines.select(uid.alias("uid")).where(F.col("uid") != HEADER_UID)
 
 
@@ -152,9 +151,9 @@ def train_test_uid_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def conflicting_training_uids(train: DataFrame) -> DataFrame:
-    split = _split(train)
-    f = F.col("_f")
-    rows = split.select(field(f, 0).alias("uid"), "value", numeric_value(field(f, 1)).alias("label"))
+    v = F.col("value")
+    label = numeric_value(F.when(field_count(v) >= 2, raw_field(v, 1)))
+    rows = train.select(raw_field(v, 0).alias("uid"), "value", label.alias("label"))
     rows = rows.where(F.col("uid") != HEADER_UID)
     per_uid = rows.groupBy("uid").agg(
         F.count_distinct("value").alias("versions"), F.count_distinct("label").alias("labels")

@@ -29,6 +29,19 @@ def tsv_scan(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     return spark.read.text(path).withColumn("fields", fields_of(F.col("value"), sep))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions.
+
+    A single large file with one row group is read by one task; parsing its
+    lines then runs on one core. With many input files the scan already has
+    more partitions than cores and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Named input tables under one folder."""
 
@@ -43,7 +56,7 @@ class Tables:
         return parquet_scan(self.spark, self.path(name), columns)
 
     def action_lines(self) -> DataFrame:
-        return self.read("action_lines", ["value", "file_name", "line_no", "arrival_time"])
+        return spread(self.read("action_lines", ["value", "file_name", "line_no", "arrival_time"]))
 
     def job_lines(self) -> DataFrame:
         return self.read("job_lines", ["value"])
@@ -55,7 +68,7 @@ class Tables:
         return self.read("region_codes", ["region_code", "region_id", "region_name", "province"])
 
     def train_lines(self) -> DataFrame:
-        return self.read("train_lines", ["value", "file_name"])
+        return spread(self.read("train_lines", ["value", "file_name"]))
 
     def test_lines(self) -> DataFrame:
-        return self.read("test_lines", ["value", "file_name"])
+        return spread(self.read("test_lines", ["value", "file_name"]))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobtrail.functions.text import field, fields_of, is_zero_decimal
-from jobtrail.plans.actions import enrichable_lines, failure_reason, typed_action_columns
+from jobtrail.functions.text import raw_field
+from jobtrail.plans.actions import enrichable_lines, failure_reason, is_usable, typed_action_columns
 from jobtrail.plans.dimensions import job_table
 from jobtrail.plans.enrichment import ENRICHED_COLUMNS, enrich, school_table
 from jobtrail.sources.tables import Tables
@@ -51,12 +51,10 @@ def _run(writer, checkpoint: str) -> None:
 
 def usable_stream(lines: DataFrame) -> DataFrame:
     """Usable lines of a stream, each text once (its first copy to land)."""
-    split = lines.withColumn("_f", fields_of(F.col("value")))
-    f = F.col("_f")
-    ok = split.where(failure_reason(f).isNull() & is_zero_decimal(field(f, 0)))
-    first = ok.dropDuplicates(["value"])
-    typed = first.select("value", "arrival_time", *typed_action_columns(F.col("_f")),
-                         F.to_date(F.substring(field(F.col("_f"), 3), 1, 10)).alias("event_date"))
+    v = F.col("value")
+    first = lines.where(is_usable(v)).dropDuplicates(["value"])
+    typed = first.select("value", "arrival_time", *typed_action_columns(v),
+                         F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"))
     return typed.withColumn("event_hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / HOUR) * HOUR))
 
 
@@ -103,13 +101,12 @@ def stream_quarantine_lines(spark: SparkSession, landing: str, out: str, checkpo
     """
     parsed_log = BatchLog(spark, f"{out}/parsed", PARSED_SCHEMA)
     bad_log = BatchLog(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
-    lines = action_stream(spark, landing).withColumn("_f", fields_of(F.col("value")))
-    lines = lines.withColumn("reason", failure_reason(F.col("_f")))
+    lines = action_stream(spark, landing).withColumn("reason", failure_reason(F.col("value")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.where(F.col("reason").isNull()).select(
-            "file_name", "line_no", "arrival_time", *typed_action_columns(F.col("_f"))
+            "file_name", "line_no", "arrival_time", *typed_action_columns(F.col("value"))
         )
         parsed_log.write(good, batch_id)
         bad_log.write(batch.where(F.col("reason").isNotNull()), batch_id)
