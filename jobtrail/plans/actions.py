@@ -219,3 +219,7 @@ current_school AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
 )
 """
+
+
+def run_quarantine_reason_counts(spark, tables_dir: str) -> DataFrame:
+    return quarantine_counts(quarantine_action_lines(Tables(spark, tables_dir).action_lines()))

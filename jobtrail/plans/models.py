@@ -167,10 +167,10 @@ def _set_aside_short(spark: SparkSession, t: Tables, out: str) -> None:
     short.write.mode("overwrite").parquet(f"{out}/target/short_lines")
 
 
-def _write_report(spark: SparkSession, scores: DataFrame, score: str, out: str, label_mode: str) -> DataFrame:
+def _write_report(spark: SparkSession, scores: DataFrame, score: str, out: str, label_mode: str) -> None:
+    """Write the ten-row threshold report, computed in one pass over the scores."""
     report = threshold_report(scores, score, label_mode=label_mode)
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/target/report")
-    return spark.read.schema(report.schema).option("header", True).csv(f"{out}/target/report")
 
 
 def logistic_plain_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -306,3 +306,31 @@ def run_scores_with_activity(spark, d):
     per_user = usable_actions(t.action_lines()).groupBy("user_id").agg(F.count(F.lit(1)).alias("actions"))
     joined = per_uid.join(per_user, "user_id", "left")
     return joined.select("uid", "probability", F.coalesce("actions", F.lit(0)).cast("bigint").alias("actions"))
+
+
+REPORT_SCHEMA = "threshold double, tp bigint, fn bigint, fp bigint, tn bigint, precision double, recall double"
+
+
+def _report_of(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(f"{out}/target/report")
+
+
+def run_logistic_plain_report(spark, d):
+    """The plain job's threshold report (labels truncated toward zero)."""
+    out = run_folder(spark, "logistic_plain_report")
+    logistic_plain_job(spark, d, out)
+    return _report_of(spark, out)
+
+
+def run_logistic_l2_report(spark, d):
+    """The L2 job's threshold report (exact labels)."""
+    out = run_folder(spark, "logistic_l2_report")
+    logistic_l2_job(spark, d, out)
+    return _report_of(spark, out)
+
+
+def run_boosted_trees_report(spark, d):
+    """The boosted-tree job's threshold report (exact labels)."""
+    out = run_folder(spark, "boosted_trees_report")
+    boosted_trees_job(spark, d, out)
+    return _report_of(spark, out)
