@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators.joins import bounded_broadcast
 from jobtrail.operators.records import label_flags
+from jobtrail.session import shared_root
 
 DEFAULT_THRESHOLDS = [i / 10 for i in range(10)]
 
@@ -80,6 +81,16 @@ def score_class_counts(df: DataFrame, score: str, label: str = "label") -> DataF
     return kept.groupBy(s.alias("score")).agg(F.count_if(pos).alias("pos"), F.count_if(neg).alias("neg"))
 
 
+def _reduced_counts(df: DataFrame, score: str, label: str) -> DataFrame:
+    """Per-score counts written once to the shared checkpoint folder.
+
+    Rank statistics read them twice (range cuts, then sums); the checkpoint
+    scores the input a single time and cuts the lineage.
+    """
+    shared_root(df.sparkSession)
+    return score_class_counts(df, score, label).checkpoint(eager=True)
+
+
 def cumulative_counts(counts: DataFrame, ranges: int = 64) -> DataFrame:
     """Add inclusive running sums cum_pos, cum_neg in ascending score order,
     and the class totals P and N.
@@ -121,7 +132,8 @@ def auc(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     summed, that is P*N - sum(neg * cum_pos) + sum(neg * pos) / 2, one
     aggregate over the distinct scores.
     """
-    cum = cumulative_counts(score_class_counts(df, score, label))
+    cum = cumulative_counts(_reduced_counts(df, score, label))
+
     def d(c: str):
         return F.col(c).cast("double")
 
@@ -144,7 +156,7 @@ def ks(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     ``at_score`` is the smallest score reaching the gap. With an empty class
     the gap is 0 and ``at_score`` is the smallest score.
     """
-    cum = cumulative_counts(score_class_counts(df, score, label))
+    cum = cumulative_counts(_reduced_counts(df, score, label))
     P, N = F.col("P"), F.col("N")
     ge_pos = (P - F.col("cum_pos") + F.col("pos")).cast("double")
     ge_neg = (N - F.col("cum_neg") + F.col("neg")).cast("double")

@@ -16,6 +16,7 @@ scores new examples on its own. Training reads only examples with label 0 or
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from jobtrail.operators.evaluation import threshold_report
 from jobtrail.plans.labelled import FEATURES, example_rows, short_lines, training_examples
@@ -34,6 +36,21 @@ from jobtrail.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+@contextmanager
+def parsed_training(tables: Tables):
+    """Training examples parsed once and kept for the estimator's passes.
+
+    An estimator reads its input several times (statistics, then iterations);
+    without this every pass would parse the text lines again. The cache is
+    released when the block ends.
+    """
+    train = training_examples(tables.train_lines()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield train
+    finally:
+        train.unpersist()
+
+
 MISSING_LOW = -1e30
 MISSING_HIGH = 1e30
 
@@ -182,7 +199,8 @@ def logistic_plain_job(spark: SparkSession, tables_dir: str, out: str) -> DataFr
     written scores.
     """
     t = Tables(spark, tables_dir)
-    model = fit_logistic_plain(training_examples(t.train_lines()))
+    with parsed_training(t) as train:
+        model = fit_logistic_plain(train)
     scores = score_logistic(model, example_rows(t.test_lines()))
     tsv_sink(scores, f"{out}/target/output", mode="overwrite")
     written = _read_tsv_scores(spark, f"{out}/target/output")
@@ -207,7 +225,8 @@ def logistic_l2_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
     the written scores) and the model in ``out/target/model/lrModel``.
     """
     t = Tables(spark, tables_dir)
-    model = fit_logistic_l2(training_examples(t.train_lines()))
+    with parsed_training(t) as train:
+        model = fit_logistic_l2(train)
     scores = score_logistic(model, example_rows(t.test_lines()), with_class=True)
     model.write().overwrite().save(f"{out}/target/model/lrModel")
     scores.write.mode("overwrite").parquet(f"{out}/target/scores")
@@ -232,15 +251,16 @@ def boosted_trees_job(spark: SparkSession, tables_dir: str, out: str) -> DataFra
     """Train the boosted trees, write scores as CSV, report, record held-out
     error per round, save the model. Returns the written scores."""
     t = Tables(spark, tables_dir)
-    train = training_examples(t.train_lines())
-    model = fit_boosted_trees(train)
+    with parsed_training(t) as train:
+        model = fit_boosted_trees(train)
+        rounds = holdout_rmse(model, train)
     model.write().overwrite().save(f"{out}/target/model/gbtModel")
     scores = score_boosted(model, example_rows(t.test_lines()))
     scores.write.mode("overwrite").parquet(f"{out}/target/scores")
     written = spark.read.parquet(f"{out}/target/scores")
     csv_sink(written, f"{out}/target/output")
     _write_report(spark, written, "prediction", out, "exact")
-    rmse = spark.createDataFrame(holdout_rmse(model, train), "round int, train_rmse double, holdout_rmse double")
+    rmse = spark.createDataFrame(rounds, "round int, train_rmse double, holdout_rmse double")
     rmse.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/target/holdout_rmse")
     _set_aside_short(spark, t, out)
     return written
@@ -259,12 +279,14 @@ def run_boosted_trees_job(spark, d):
 
 
 def run_logistic_plain_coefficients(spark, d):
-    model = fit_logistic_plain(training_examples(Tables(spark, d).train_lines()))
+    with parsed_training(Tables(spark, d)) as train:
+        model = fit_logistic_plain(train)
     return spark.createDataFrame(logistic_coefficients(model, intercept=False), "feature string, weight double")
 
 
 def run_logistic_l2_coefficients(spark, d):
-    model = fit_logistic_l2(training_examples(Tables(spark, d).train_lines()))
+    with parsed_training(Tables(spark, d)) as train:
+        model = fit_logistic_l2(train)
     return spark.createDataFrame(logistic_coefficients(model, intercept=True), "term string, weight double")
 
 
@@ -272,18 +294,21 @@ def run_l2_test_auc(spark, d):
     from jobtrail.operators.evaluation import auc
 
     t = Tables(spark, d)
-    model = fit_logistic_l2(training_examples(t.train_lines()))
+    with parsed_training(t) as train:
+        model = fit_logistic_l2(train)
     return auc(score_logistic(model, example_rows(t.test_lines())), "probability")
 
 
 def run_boosted_holdout_rmse(spark, d):
-    train = training_examples(Tables(spark, d).train_lines())
-    model = fit_boosted_trees(train)
-    return spark.createDataFrame(holdout_rmse(model, train), "round int, train_rmse double, holdout_rmse double")
+    with parsed_training(Tables(spark, d)) as train:
+        model = fit_boosted_trees(train)
+        rounds = holdout_rmse(model, train)
+    return spark.createDataFrame(rounds, "round int, train_rmse double, holdout_rmse double")
 
 
 def run_boosted_feature_importance(spark, d):
-    model = fit_boosted_trees(training_examples(Tables(spark, d).train_lines()))
+    with parsed_training(Tables(spark, d)) as train:
+        model = fit_boosted_trees(train)
     return spark.createDataFrame(boosted_importance(model), "feature string, importance double")
 
 
@@ -299,7 +324,8 @@ def run_scores_with_activity(spark, d):
     from jobtrail.plans.actions import usable_actions
 
     t = Tables(spark, d)
-    model = fit_logistic_l2(training_examples(t.train_lines()))
+    with parsed_training(t) as train:
+        model = fit_logistic_l2(train)
     scores = score_logistic(model, example_rows(t.test_lines()))
     per_uid = scores.where(is_integer_text(F.col("uid"))).groupBy("uid").agg(F.avg("probability").alias("probability"))
     per_uid = per_uid.withColumn("user_id", integer_value(F.col("uid")))
