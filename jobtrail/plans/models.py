@@ -190,7 +190,17 @@ def _write_report(spark: SparkSession, scores: DataFrame, score: str, out: str,
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/target/report")
 
 
-def logistic_plain_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def training_tables(spark: SparkSession, train: str, test: str) -> Tables:
+    """The labelled inputs from their own locations (Parquet line tables or text)."""
+    return Tables(spark, paths={"train_lines": train, "test_lines": test})
+
+
+def _labelled_inputs(tables_dir: str) -> tuple[str, str]:
+    t = Tables(None, tables_dir)
+    return t.path("train_lines"), t.path("test_lines")
+
+
+def logistic_plain_job(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
     """Train the plain model, write scores as headerless TSV, report, save.
 
     Writes ``out/target/output`` (uid, label, probability), the threshold
@@ -198,7 +208,7 @@ def logistic_plain_job(spark: SparkSession, tables_dir: str, out: str) -> DataFr
     model in ``out/target/model/lrPlain`` and short lines aside. Returns the
     written scores.
     """
-    t = Tables(spark, tables_dir)
+    t = training_tables(spark, train, test)
     with parsed_training(t) as train:
         model = fit_logistic_plain(train)
     scores = score_logistic(model, example_rows(t.test_lines()))
@@ -217,14 +227,14 @@ def _read_tsv_scores(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def logistic_l2_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def logistic_l2_job(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
     """Train the L2 model, write scores as CSV, report, save the model.
 
     Writes ``out/target/output`` (uid, label, prediction, probability, with a
     header), the report in ``out/target/report`` (exact labels, one pass over
     the written scores) and the model in ``out/target/model/lrModel``.
     """
-    t = Tables(spark, tables_dir)
+    t = training_tables(spark, train, test)
     with parsed_training(t) as train:
         model = fit_logistic_l2(train)
     scores = score_logistic(model, example_rows(t.test_lines()), with_class=True)
@@ -247,10 +257,10 @@ def score_with_saved_model(spark: SparkSession, model_path: str, test_lines: Dat
     return written
 
 
-def boosted_trees_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def boosted_trees_job(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
     """Train the boosted trees, write scores as CSV, report, record held-out
     error per round, save the model. Returns the written scores."""
-    t = Tables(spark, tables_dir)
+    t = training_tables(spark, train, test)
     with parsed_training(t) as train:
         model = fit_boosted_trees(train)
         rounds = holdout_rmse(model, train)
@@ -267,15 +277,15 @@ def boosted_trees_job(spark: SparkSession, tables_dir: str, out: str) -> DataFra
 
 
 def run_logistic_plain_job(spark, d):
-    return logistic_plain_job(spark, d, run_folder(spark, "logistic_plain_job"))
+    return logistic_plain_job(spark, *_labelled_inputs(d), run_folder(spark, "logistic_plain_job"))
 
 
 def run_logistic_l2_job(spark, d):
-    return logistic_l2_job(spark, d, run_folder(spark, "logistic_l2_job"))
+    return logistic_l2_job(spark, *_labelled_inputs(d), run_folder(spark, "logistic_l2_job"))
 
 
 def run_boosted_trees_job(spark, d):
-    return boosted_trees_job(spark, d, run_folder(spark, "boosted_trees_job"))
+    return boosted_trees_job(spark, *_labelled_inputs(d), run_folder(spark, "boosted_trees_job"))
 
 
 def run_logistic_plain_coefficients(spark, d):
@@ -315,7 +325,7 @@ def run_boosted_feature_importance(spark, d):
 def run_score_with_saved_model(spark, d):
     """Train and save the L2 model, then score the test table from the saved copy."""
     out = run_folder(spark, "score_with_saved_model")
-    logistic_l2_job(spark, d, out)
+    logistic_l2_job(spark, *_labelled_inputs(d), out)
     return score_with_saved_model(spark, f"{out}/target/model/lrModel", Tables(spark, d).test_lines(), f"{out}/saved")
 
 
@@ -344,19 +354,19 @@ def _report_of(spark: SparkSession, out: str) -> DataFrame:
 def run_logistic_plain_report(spark, d):
     """The plain job's threshold report (labels truncated toward zero)."""
     out = run_folder(spark, "logistic_plain_report")
-    logistic_plain_job(spark, d, out)
+    logistic_plain_job(spark, *_labelled_inputs(d), out)
     return _report_of(spark, out)
 
 
 def run_logistic_l2_report(spark, d):
     """The L2 job's threshold report (exact labels)."""
     out = run_folder(spark, "logistic_l2_report")
-    logistic_l2_job(spark, d, out)
+    logistic_l2_job(spark, *_labelled_inputs(d), out)
     return _report_of(spark, out)
 
 
 def run_boosted_trees_report(spark, d):
     """The boosted-tree job's threshold report (exact labels)."""
     out = run_folder(spark, "boosted_trees_report")
-    boosted_trees_job(spark, d, out)
+    boosted_trees_job(spark, *_labelled_inputs(d), out)
     return _report_of(spark, out)

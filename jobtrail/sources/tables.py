@@ -42,17 +42,46 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+LINE_TABLES = {"action_lines", "job_lines", "train_lines", "test_lines"}
+
+
+def read_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Lines from Parquet (a ``value`` column) or from plain text files.
+
+    Text files give ``value`` and, where asked for, ``file_name`` (the file
+    the line came from); other columns exist only in Parquet inputs.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return parquet_scan(spark, path, columns)
+    lines = spark.read.text(path)
+    cols = [F.col("value")]
+    if "file_name" in columns:
+        cols.append(F.col("_metadata.file_path").alias("file_name"))
+    return lines.select(*cols)
+
+
 class Tables:
-    """Named input tables under one folder."""
+    """Named input tables: ``<name>.parquet`` under one folder, or given paths.
+
+    ``paths`` maps a table name to its own location, so a job can read, for
+    example, the action log from text files and the schools from Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, paths: dict[str, str] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
+        self.paths = dict(paths or {})
 
     def path(self, name: str) -> str:
+        if name in self.paths:
+            return self.paths[name]
+        if self.root is None:
+            raise ValueError(f"no location given for table {name!r}")
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        if name in LINE_TABLES:
+            return read_lines(self.spark, self.path(name), columns or ["value"])
         return parquet_scan(self.spark, self.path(name), columns)
 
     def action_lines(self) -> DataFrame:

@@ -50,7 +50,7 @@ def test_l2_logistic_matches_newton(spark, sf001, train_xy):
 
 def test_saved_model_scores_identically(spark, sf001, tmp_path):
     out = str(tmp_path / "l2")
-    written = M.logistic_l2_job(spark, sf001, out)
+    written = M.logistic_l2_job(spark, f"{sf001}/train_lines.parquet", f"{sf001}/test_lines.parquet", out)
     again = M.score_with_saved_model(spark, f"{out}/target/model/lrModel",
                                      Tables(spark, sf001).test_lines(), str(tmp_path / "saved"))
     def key(r):
@@ -63,7 +63,7 @@ def test_saved_model_scores_identically(spark, sf001, tmp_path):
 
 def test_plain_job_writes_headerless_tsv(spark, sf001, tmp_path):
     out = str(tmp_path / "plain")
-    scores = M.logistic_plain_job(spark, sf001, out)
+    scores = M.logistic_plain_job(spark, f"{sf001}/train_lines.parquet", f"{sf001}/test_lines.parquet", out)
     n_test = example_rows(Tables(spark, sf001).test_lines()).count()
     assert scores.count() == n_test
     first = spark.read.text(f"{out}/target/output").first().value
