@@ -119,30 +119,44 @@ def job_funnel(u: DataFrame) -> DataFrame:
 
 
 def action_counts_by_region(u: DataFrame, job_lines: DataFrame) -> DataFrame:
-    return with_job_region(u, job_lines).groupBy("region_id", "action").agg(
-        _count().alias("actions"), F.count_distinct("user_id").alias("users")
+    """Lines and distinct users per (job region, action).
+
+    The log is first reduced to (job, action, user) with line counts; only
+    that reduced table meets the job dimension, so a hot job or user never
+    sends its raw lines through the join.
+    """
+    triples = u.groupBy("job_id", "action", "user_id").agg(_count().alias("n"))
+    return with_job_region(triples, job_lines).groupBy("region_id", "action").agg(
+        F.sum("n").cast("bigint").alias("actions"), F.count_distinct("user_id").alias("users")
     )
 
 
+def _job_users(u: DataFrame, job_lines: DataFrame, name: str) -> DataFrame:
+    """Distinct users per job, then the job's current region (jobs without one left out)."""
+    per_job = u.groupBy("job_id").agg(F.count_distinct("user_id").alias(name))
+    regions = current_job_regions(job_lines).where(F.col("region_id").isNotNull())
+    return per_job.join(regions, "job_id", "inner")
+
+
 def top_jobs_per_region(u: DataFrame, job_lines: DataFrame, k: int = 10) -> DataFrame:
-    applies = u.where(F.col("action") == "apply")
-    regioned = applies.join(current_job_regions(job_lines), "job_id", "inner").where(F.col("region_id").isNotNull())
-    per_job = regioned.groupBy("region_id", "job_id").agg(F.count_distinct("user_id").alias("applicants"))
+    """The ``k`` jobs with most distinct applicants per job region."""
+    per_job = _job_users(u.where(F.col("action") == "apply"), job_lines, "applicants")
     top = top_k_per_group(per_job, ["region_id"], [F.col("applicants").desc(), F.col("job_id").asc()], k)
     return top.select("region_id", F.col("rank").cast("int").alias("rank"), "job_id", "applicants")
 
 
 def job_rank_in_region(u: DataFrame, job_lines: DataFrame) -> DataFrame:
-    regioned = u.join(current_job_regions(job_lines), "job_id", "inner").where(F.col("region_id").isNotNull())
-    per_job = regioned.groupBy("region_id", "job_id").agg(F.count_distinct("user_id").alias("users"))
-    ranked = dense_rank_by_value(per_job, ["region_id"], "users")
+    """Dense rank of every job in its region by distinct users reached."""
+    ranked = dense_rank_by_value(_job_users(u, job_lines, "users"), ["region_id"], "users")
     return ranked.select("region_id", "job_id", "users", F.col("dense_rank").cast("int").alias("dense_rank"))
 
 
 def actions_by_region_name(u: DataFrame, schools: DataFrame, region_codes: DataFrame) -> DataFrame:
-    lines = with_school_region(u, schools).where(F.col("region_code").isNotNull())
+    """Lines, distinct users and schools per school region, for every region of the map."""
+    pairs = u.groupBy("school_id", "user_id").agg(_count().alias("n"))
+    lines = with_school_region(pairs, schools).where(F.col("region_code").isNotNull())
     per_region = lines.groupBy("region_code").agg(
-        _count().alias("actions"),
+        F.sum("n").cast("bigint").alias("actions"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("school_id").alias("schools"),
     )
@@ -169,20 +183,25 @@ def school_activity(u: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def region_city_rollup(u: DataFrame, schools: DataFrame) -> DataFrame:
-    lines = with_school_region(u, schools)
+    """Lines and distinct users by (region, city), by region, and in total."""
+    pairs = u.groupBy("school_id", "user_id").agg(_count().alias("n"))
+    lines = with_school_region(pairs, schools)
     rolled = lines.rollup("region_code", "city_code").agg(
-        F.grouping_id().alias("_gid"), _count().alias("actions"), F.count_distinct("user_id").alias("users")
+        F.grouping_id().alias("_gid"), F.sum("n").cast("bigint").alias("actions"),
+        F.count_distinct("user_id").alias("users"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return rolled.select("region_code", "city_code", level.cast("int").alias("level"), "actions", "users")
 
 
 def action_cube(u: DataFrame, job_lines: DataFrame) -> DataFrame:
-    lines = with_job_region(u, job_lines)
+    """Lines over every combination of action and job region, with subtotals."""
+    per_job = u.groupBy("job_id", "action").agg(_count().alias("n"))
+    lines = with_job_region(per_job, job_lines)
     cubed = lines.cube("action", "region_id").agg(
         (F.grouping("action") == 1).alias("all_actions"),
         (F.grouping("region_id") == 1).alias("all_regions"),
-        _count().alias("actions"),
+        F.sum("n").cast("bigint").alias("actions"),
     )
     return cubed.select("action", "region_id", "all_actions", "all_regions", "actions")
 
@@ -213,7 +232,7 @@ def rolling_7day_school_actions(u: DataFrame) -> DataFrame:
 def cross_region_applications(
     u: DataFrame, job_lines: DataFrame, schools: DataFrame, region_codes: DataFrame
 ) -> DataFrame:
-    applies = u.where(F.col("action") == "apply")
+    applies = u.where(F.col("action") == "apply").groupBy("job_id", "school_id").agg(_count().alias("n"))
     codes = bounded_broadcast(
         region_codes.select(F.col("region_id"), F.col("region_code").alias("job_region_code"))
     )
@@ -221,8 +240,9 @@ def cross_region_applications(
     lines = applies.join(jobs, "job_id", "inner").join(school_regions(schools), "school_id", "inner")
     lines = lines.where(F.col("region_code").isNotNull())
     return lines.groupBy("region_code").agg(
-        _count().alias("applies"),
-        F.count_if(F.col("job_region_code") != F.col("region_code")).alias("cross_region"),
+        F.sum("n").cast("bigint").alias("applies"),
+        F.sum(F.when(F.col("job_region_code") != F.col("region_code"), F.col("n")).otherwise(0))
+        .cast("bigint").alias("cross_region"),
     )
 
 
@@ -283,11 +303,16 @@ def late_arrivals(u: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_by_region(u: DataFrame, job_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per job region (1% standard error)."""
-    return with_job_region(u, job_lines).groupBy("region_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
-    )
+def approx_distinct_users_by_region(u: DataFrame, job_lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct users per job region.
+
+    One sketch per job is built map-side (a few KB however many lines the job
+    has), the sketches meet the job dimension, and the region's sketches are
+    merged. lg_k = 14 gives about 0.8% relative standard error.
+    """
+    sketches = u.groupBy("job_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_hll"))
+    merged = with_job_region(sketches, job_lines).groupBy("region_id").agg(F.hll_union_agg("_hll").alias("_hll"))
+    return merged.select("region_id", F.hll_sketch_estimate("_hll").cast("double").alias("users_estimate"))
 
 
 def approx_daily_active_users(u: DataFrame, rsd: float = 0.01) -> DataFrame:
