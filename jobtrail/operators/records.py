@@ -87,3 +87,8 @@ def label_flags(label: Column, label_mode: str = "exact") -> tuple[Column, Colum
 def filter_above(df: DataFrame, score: str, threshold: float) -> DataFrame:
     """Keep rows whose score is strictly above the threshold; NaN never is."""
     return df.where((F.col(score) > F.lit(threshold)) & ~F.isnan(F.col(score)))
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows, in no defined order (a look at the data, not a result)."""
+    return df.limit(n)

@@ -36,6 +36,11 @@ def example_rows(lines: DataFrame, source: str | None = None) -> DataFrame:
     return wide.select(*cols)
 
 
+def feature_table(lines: DataFrame) -> DataFrame:
+    """uid, label and feature1..feature9 of lines with at least 11 fields."""
+    return example_rows(lines)
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than 11 fields, which are not examples."""
     return lines.where(field_count(F.col("value")) < MIN_EXAMPLE_FIELDS)

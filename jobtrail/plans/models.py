@@ -97,6 +97,21 @@ def score_logistic(model: PipelineModel, df: DataFrame, with_class: bool = False
     return scored
 
 
+def vector_element(df: DataFrame, column: str = "probability", index: int = 1, name: str | None = None) -> DataFrame:
+    """Add one element of a vector column as a double (by default P(class 1))."""
+    return df.withColumn(name or f"{column}_{index}", vector_to_array(F.col(column))[index])
+
+
+def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
+    """Persist a fitted pipeline; it keeps every stage, so it scores raw columns."""
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def logistic_coefficients(model: PipelineModel, intercept: bool) -> list[tuple[str, float]]:
     lr = model.stages[-1]
     rows = [(name, float(w)) for name, w in zip(FEATURES, lr.coefficients.toArray())]
@@ -215,7 +230,7 @@ def logistic_plain_job(spark: SparkSession, train: str, test: str, out: str) ->
     tsv_sink(scores, f"{out}/target/output", mode="overwrite")
     written = _read_tsv_scores(spark, f"{out}/target/output")
     _write_report(spark, written, "probability", out, "truncate")
-    model.write().overwrite().save(f"{out}/target/model/lrPlain")
+    save_model(model, f"{out}/target/model/lrPlain")
     _set_aside_short(spark, t, out)
     return written
 
@@ -238,7 +253,7 @@ def logistic_l2_job(spark: SparkSession, train: str, test: str, out: str) -> Dat
     with parsed_training(t) as train:
         model = fit_logistic_l2(train)
     scores = score_logistic(model, example_rows(t.test_lines()), with_class=True)
-    model.write().overwrite().save(f"{out}/target/model/lrModel")
+    save_model(model, f"{out}/target/model/lrModel")
     scores.write.mode("overwrite").parquet(f"{out}/target/scores")
     written = spark.read.parquet(f"{out}/target/scores")
     csv_sink(written, f"{out}/target/output")
@@ -249,7 +264,7 @@ def logistic_l2_job(spark: SparkSession, train: str, test: str, out: str) -> Dat
 
 def score_with_saved_model(spark: SparkSession, model_path: str, test_lines: DataFrame, out: str) -> DataFrame:
     """Standalone batch scoring: load a saved logistic pipeline and score examples."""
-    model = PipelineModel.load(model_path)
+    model = load_model(model_path)
     scores = score_logistic(model, example_rows(test_lines), with_class=True)
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
@@ -264,7 +279,7 @@ def boosted_trees_job(spark: SparkSession, train: str, test: str, out: str) -> D
     with parsed_training(t) as train:
         model = fit_boosted_trees(train)
         rounds = holdout_rmse(model, train)
-    model.write().overwrite().save(f"{out}/target/model/gbtModel")
+    save_model(model, f"{out}/target/model/gbtModel")
     scores = score_boosted(model, example_rows(t.test_lines()))
     scores.write.mode("overwrite").parquet(f"{out}/target/scores")
     written = spark.read.parquet(f"{out}/target/scores")
