@@ -70,3 +70,36 @@ def test_plain_job_writes_headerless_tsv(spark, sf001, tmp_path):
     assert len(first.split("\t")) == 3
     report = spark.read.option("header", True).csv(f"{out}/target/report")
     assert report.count() == 10
+
+
+def test_boosted_job_quality_and_reload(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from jobtrail.operators.evaluation import auc
+
+    out = str(tmp_path / "gbt")
+    scores = M.boosted_trees_job(spark, f"{sf001}/train_lines.parquet", f"{sf001}/test_lines.parquet", out)
+    labelled = scores.where(F.col("label").isin(0.0, 1.0))
+    assert auc(labelled, "prediction").first().auc >= 0.70
+    train = training_examples(Tables(spark, sf001).train_lines())
+    mean = train.where(~M.holdout_flag()).agg(F.avg("label")).first()[0]
+    rmse = labelled.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
+    base = labelled.agg(F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2))).first()[0]
+    assert rmse < base
+    rounds = spark.read.option("header", True).option("inferSchema", True).csv(f"{out}/target/holdout_rmse").collect()
+    last = max(rounds, key=lambda r: r["round"])
+    hold_std = train.where(M.holdout_flag()).agg(F.stddev_pop("label")).first()[0]
+    assert len(rounds) == 50 and last.holdout_rmse < hold_std
+    again = M.score_boosted(M.load_model(f"{out}/target/model/gbtModel"), example_rows(Tables(spark, sf001).test_lines()))
+    def key(r):
+        return (r.uid, repr(r.label), repr(r.prediction))
+
+    assert sorted(map(key, scores.collect())) == sorted(map(key, again.collect()))
+
+
+def test_boosted_fit_is_repeatable(spark, sf0001):
+    t = Tables(spark, sf0001)
+    test = example_rows(t.test_lines())
+    a = M.score_boosted(M.fit_boosted_trees(training_examples(t.train_lines()), rounds=5), test).collect()
+    b = M.score_boosted(M.fit_boosted_trees(training_examples(t.train_lines()), rounds=5), test).collect()
+    assert sorted((r.uid, r.prediction) for r in a) == sorted((r.uid, r.prediction) for r in b)
