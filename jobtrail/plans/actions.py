@@ -223,3 +223,43 @@ current_school AS (
 
 def run_quarantine_reason_counts(spark, tables_dir: str) -> DataFrame:
     return quarantine_counts(quarantine_action_lines(Tables(spark, tables_dir).action_lines()))
+
+
+# DuckDB statements of the line checks over the raw table. ``_DUCK_OK`` is the
+# well-formedness test of a split line ``f`` (1-based fields).
+def _duck_int_ok(x: str) -> str:
+    return f"(regexp_matches({x}, '^ *[+-]?[0-9]+ *$') AND TRY_CAST(trim({x}, ' ') AS BIGINT) IS NOT NULL)"
+
+
+_DUCK_TIME_OK = (
+    "(regexp_matches(f[4], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')"
+    " AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+_DUCK_GROUP_OK = "regexp_matches(f[1], '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$')"
+_DUCK_REASON = (
+    "CASE WHEN len(f) < 6 THEN 'short'"
+    f" WHEN NOT {_duck_int_ok('f[3]')} THEN 'bad_user'"
+    f" WHEN NOT {_duck_int_ok('f[5]')} THEN 'bad_school'"
+    f" WHEN NOT {_duck_int_ok('f[6]')} THEN 'bad_job'"
+    f" WHEN NOT {_DUCK_TIME_OK} THEN 'bad_time'"
+    f" WHEN NOT {_DUCK_GROUP_OK} THEN 'bad_group' END"
+)
+_DUCK_CHECKED = (
+    "WITH checked AS (SELECT *, " + _DUCK_REASON + " AS reason"
+    " FROM (SELECT *, string_split(value, chr(9)) AS f FROM action_lines))\n"
+)
+
+PARSED_ACTIONS_DUCKDB = _DUCK_CHECKED + (
+    "SELECT file_name, line_no,"
+    " TRY_CAST(regexp_extract(f[1], '^ *([+-]?)', 1) || CASE WHEN regexp_extract(f[1], '^ *[+-]?([0-9]*)', 1) = ''"
+    "  THEN '0' ELSE regexp_extract(f[1], '^ *[+-]?([0-9]*)', 1) END AS BIGINT) AS bg,"
+    " lower(trim(f[2], ' ')) AS action, CAST(trim(f[3], ' ') AS BIGINT) AS user_id,"
+    " strptime(f[4], '%Y-%m-%d %H:%M:%S') AS event_time, CAST(trim(f[5], ' ') AS BIGINT) AS school_id,"
+    " CAST(trim(f[6], ' ') AS BIGINT) AS job_id, arrival_time FROM checked WHERE reason IS NULL"
+)
+QUARANTINED_ACTIONS_DUCKDB = _DUCK_CHECKED + (
+    "SELECT file_name, line_no, arrival_time, value, reason FROM checked WHERE reason IS NOT NULL"
+)
+QUARANTINE_REASON_COUNTS_DUCKDB = _DUCK_CHECKED + (
+    "SELECT reason, count(*) AS lines FROM checked WHERE reason IS NOT NULL GROUP BY 1"
+)

@@ -206,3 +206,41 @@ def run_quarantine_job_lines(spark, tables_dir: str, out: str | None = None) ->
     out = out or run_folder(spark, "quarantine_job_lines")
     quarantine_job_lines(Tables(spark, tables_dir).job_lines()).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# DuckDB statements of the dimensions, extending the shared expressions.
+def _duck(body: str) -> str:
+    from jobtrail.plans.actions import USABLE_ACTIONS_DUCKDB_CTE
+
+    return USABLE_ACTIONS_DUCKDB_CTE + body
+
+
+PARSE_JOB_LINES_DUCKDB = (
+    "SELECT f[1] AS JobId, f[3] AS regionId FROM (SELECT string_split(value, chr(9)) AS f FROM job_lines)"
+    " WHERE len(f) >= 51"
+)
+CURRENT_JOBS_DUCKDB = _duck(
+    "SELECT job_id, f[2] AS title, region_id, updated_at, f[6] AS salary, f[9] AS job_type FROM current_job"
+)
+JOB_HISTORY_DUCKDB = _duck(
+    "SELECT job_id, updated_at AS valid_from,"
+    " lead(updated_at) OVER (PARTITION BY job_id ORDER BY updated_at) AS valid_to,"
+    " lead(updated_at) OVER (PARTITION BY job_id ORDER BY updated_at) IS NULL AS is_current,"
+    " CASE WHEN g[3] = '' THEN NULL ELSE g[3] END AS region_id, g[2] AS title FROM ("
+    " SELECT job_id, updated_at, string_split(max(value), chr(9)) AS g FROM job_candidates"
+    " WHERE job_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY 1, 2)"
+)
+CURRENT_SCHOOLS_DUCKDB = (
+    "SELECT id, user_id, name, city_code, region_code, kind, updated_at FROM schools"
+    " QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"
+)
+QUARANTINE_JOB_LINES_DUCKDB = (
+    "SELECT value, CAST(len(f) AS INTEGER) AS fields, reason FROM ("
+    " SELECT value, f, CASE WHEN len(f) < 51 THEN 'narrow'"
+    "  WHEN NOT (regexp_matches(f[1], '^ *[+-]?[0-9]+ *$') AND TRY_CAST(trim(f[1], ' ') AS BIGINT) IS NOT NULL)"
+    "   THEN 'bad_id'"
+    "  WHEN NOT (regexp_matches(f[5], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')"
+    "   AND try_strptime(f[5], '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'bad_time'"
+    "  WHEN trim(f[3], ' ') = '' THEN 'no_region' END AS reason"
+    " FROM (SELECT value, string_split(value, chr(9)) AS f FROM job_lines)) WHERE reason IS NOT NULL"
+)

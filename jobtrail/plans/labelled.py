@@ -208,3 +208,53 @@ def run_train_test_uid_overlap(spark, d):
 
 def run_conflicting_training_uids(spark, d):
     return conflicting_training_uids(Tables(spark, d).train_lines())
+
+
+# DuckDB statements over the raw labelled tables.
+_DUCK_NUM = r"(?i)^ *([+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan) *$"
+
+
+def _duck_num(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, '{_DUCK_NUM}') THEN TRY_CAST(trim({x}, ' ') AS DOUBLE) ELSE 0.0 END"
+
+
+def _duck_examples(table: str, source: str) -> str:
+    feats = ", ".join(f"{_duck_num(f'f[{i + 3}]')} AS {name}" for i, name in enumerate(FEATURES))
+    return (
+        f"SELECT '{source}' AS source, f[1] AS uid, {_duck_num('f[2]')} AS label, {feats}"
+        f" FROM (SELECT string_split(value, chr(9)) AS f FROM {table}) WHERE len(f) >= 11"
+    )
+
+
+PARSE_LABELLED_LINES_DUCKDB = _duck_examples("train_lines", "train") + " UNION ALL " + _duck_examples("test_lines", "test")
+
+
+def _duck_audit(table: str, source: str) -> str:
+    coerced = " + ".join(
+        f"CASE WHEN regexp_matches(f[{i}], '{_DUCK_NUM}') THEN 0 ELSE 1 END" for i in range(3, 12)
+    )
+    label = f"CASE WHEN len(f) >= 2 THEN {_duck_num('f[2]')} ELSE 0.0 END"
+    return (
+        f"SELECT '{source}' AS source, file_name, count(*) AS lines,"
+        " count(*) FILTER (WHERE f[1] = 'uid') AS header_lines,"
+        " count(*) FILTER (WHERE len(f) < 11) AS short_lines, count(*) FILTER (WHERE len(f) > 11) AS wide_lines,"
+        f" count(*) FILTER (WHERE isnan({label}) OR {label} NOT IN (0.0, 1.0)) AS bad_labels,"
+        f" CAST(coalesce(sum(CASE WHEN len(f) >= 11 THEN {coerced} ELSE 0 END), 0) AS BIGINT) AS coerced_fields"
+        f" FROM (SELECT file_name, string_split(value, chr(9)) AS f FROM {table}) GROUP BY file_name"
+    )
+
+
+LABELLED_LINE_AUDIT_DUCKDB = _duck_audit("train_lines", "train") + " UNION ALL " + _duck_audit("test_lines", "test")
+
+TRAIN_TEST_UID_OVERLAP_DUCKDB = (
+    "WITH a AS (SELECT string_split(value, chr(9))[1] AS uid, count(*) AS train_lines FROM train_lines GROUP BY 1),"
+    " b AS (SELECT string_split(value, chr(9))[1] AS uid, count(*) AS test_lines FROM test_lines GROUP BY 1)"
+    " SELECT uid, train_lines, test_lines FROM a JOIN b USING (uid) WHERE uid <> 'uid'"
+)
+CONFLICTING_TRAINING_UIDS_DUCKDB = (
+    "SELECT uid, count(DISTINCT value) AS versions, count(DISTINCT label) AS labels,"
+    " count(DISTINCT label) > 1 AS conflicting FROM ("
+    " SELECT f[1] AS uid, value, CASE WHEN len(f) >= 2 THEN " + _duck_num("f[2]") + " ELSE 0.0 END AS label"
+    " FROM (SELECT value, string_split(value, chr(9)) AS f FROM train_lines)) WHERE uid <> 'uid'"
+    " GROUP BY uid HAVING count(DISTINCT value) >= 2"
+)

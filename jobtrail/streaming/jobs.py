@@ -320,3 +320,52 @@ def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
     return emitted.read().unionByName(state.read())
+
+
+# DuckDB statements of the final sink contents, over the raw table.
+def _duck(body: str) -> str:
+    from jobtrail.plans.actions import USABLE_ACTIONS_DUCKDB_CTE
+
+    return USABLE_ACTIONS_DUCKDB_CTE + body
+
+
+_DUCK_IN_TIME = "epoch(arrival_time) <= epoch(date_trunc('hour', event_time)) + 10800"
+
+STREAM_DEDUP_ACTIONS_DUCKDB = (
+    "SELECT value, file_name, line_no, arrival_time FROM action_lines"
+    " QUALIFY row_number() OVER (PARTITION BY value ORDER BY arrival_time, file_name, line_no) = 1"
+)
+STREAM_HOURLY_ACTION_COUNTS_DUCKDB = _duck(
+    "SELECT date_trunc('hour', event_time) AS event_hour, action, count(*) AS actions FROM usable"
+    f" WHERE {_DUCK_IN_TIME} GROUP BY 1, 2"
+)
+STREAM_BOT_ALERTS_DUCKDB = _duck(
+    "SELECT user_id, date_trunc('hour', event_time) AS event_hour, count(*) AS actions FROM usable"
+    f" WHERE {_DUCK_IN_TIME} GROUP BY 1, 2 HAVING count(*) > 500"
+)
+STREAM_JOB_APPLY_TOTALS_DUCKDB = _duck(
+    "SELECT job_id, count(*) AS applies, count(DISTINCT user_id) AS appliers FROM usable"
+    " WHERE action = 'apply' GROUP BY 1"
+)
+STREAM_SCHOOL_DAILY_UPSERT_DUCKDB = _duck(
+    "SELECT school_id, event_date, count(*) AS actions, count(DISTINCT user_id) AS users FROM usable GROUP BY 1, 2"
+)
+STREAM_USER_SESSIONS_DUCKDB = _duck(
+    "SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS actions FROM ("
+    " SELECT *, sum(CASE WHEN prev IS NULL OR epoch(event_time) - epoch(prev) > 1800 THEN 1 ELSE 0 END)"
+    "  OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM ("
+    "  SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev FROM usable"
+    "  WHERE epoch(arrival_time) - epoch(event_time) <= 7200)) GROUP BY user_id, sid"
+)
+
+
+def _stream_quarantine_duckdb() -> str:
+    from jobtrail.plans.actions import QUARANTINED_ACTIONS_DUCKDB
+
+    return QUARANTINED_ACTIONS_DUCKDB.replace(
+        "SELECT file_name, line_no, arrival_time, value, reason FROM checked",
+        "SELECT file_name, line_no, value, reason FROM checked",
+    )
+
+
+STREAM_QUARANTINE_LINES_DUCKDB = _stream_quarantine_duckdb()
