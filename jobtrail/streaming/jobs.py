@@ -118,6 +118,22 @@ def stream_quarantine_lines(spark: SparkSession, landing: str, out: str, checkpo
 
 # Hour-closing counters --------------------------------------------------------
 
+CLOCK_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
+
+
+def _advance_clock(spark: SparkSession, clock: VersionedTable, batch: DataFrame, batch_id: int) -> int | None:
+    """The latest landing time seen up to this batch (epoch seconds), stored per batch.
+
+    It is the previous batch's clock or the batch's own latest arrival,
+    whichever is later, so a replayed batch computes the same value.
+    """
+    previous = clock.read_before(batch_id).agg(F.max("seen")).first()[0]
+    latest = batch.agg(F.max(F.unix_seconds("arrival_time"))).first()[0]
+    now = max((v for v in (previous, latest) if v is not None), default=None)
+    clock.write(spark.createDataFrame([(now,)], CLOCK_SCHEMA), batch_id)
+    return now
+
+
 
 def _closing_counter(
     spark: SparkSession,
@@ -146,27 +162,25 @@ def _closing_counter(
     dropped = BatchLog(spark, f"{out}/dropped", T.StructType([
         T.StructField("event_hour", T.TimestampType()), T.StructField("lines", T.LongType())
     ]))
-    state_clock = VersionedTable(spark, f"{out}/clock", T.StructType([T.StructField("seen", T.LongType())]))
+    state_clock = VersionedTable(spark, f"{out}/clock", CLOCK_SCHEMA)
     stream = select_lines(usable_stream(action_stream(spark, landing)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         hour_s = F.unix_seconds("event_hour")
         in_time = F.unix_seconds("arrival_time") <= hour_s + close_after_seconds
         batch = batch.withColumn("_in_time", in_time).persist()
-        clock_row = batch.agg(F.max(F.unix_seconds("arrival_time")).alias("seen"))
-        previous = state_clock.read_before(batch_id)
-        clock = state_clock.write(previous.unionByName(clock_row).agg(F.max("seen").alias("seen")), batch_id)
-        now = clock.first()["seen"]
+        now = _advance_clock(spark, state_clock, batch, batch_id)
         fresh = batch.where("_in_time").groupBy("event_hour", *keys).agg(F.count(F.lit(1)).alias("actions"))
         merged = state.read_before(batch_id).unionByName(fresh).groupBy("event_hour", *keys).agg(
             F.sum("actions").cast("bigint").alias("actions")
-        )
+        ).persist()
         closed = F.lit(now is not None) & (F.unix_seconds("event_hour") + close_after_seconds < F.lit(now or 0))
         dropped.write(
             batch.where(~F.col("_in_time")).groupBy("event_hour").agg(F.count(F.lit(1)).alias("lines")), batch_id
         )
         emitted.write(merged.where(closed), batch_id)
         state.write(merged.where(~closed), batch_id)
+        merged.unpersist()
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
@@ -298,24 +312,23 @@ def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint
     """
     emitted = BatchLog(spark, f"{out}/emitted", SESSION_SCHEMA)
     state = VersionedTable(spark, f"{out}/open", SESSION_SCHEMA)
-    clock_state = VersionedTable(spark, f"{out}/clock", T.StructType([T.StructField("seen", T.LongType())]))
+    clock_state = VersionedTable(spark, f"{out}/clock", CLOCK_SCHEMA)
     stream = usable_stream(action_stream(spark, landing))
     horizon = SESSION_GAP_SECONDS + LATENESS_SECONDS
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        previous = clock_state.read_before(batch_id)
-        clock_row = batch.agg(F.max(F.unix_seconds("arrival_time")).alias("seen"))
-        now = clock_state.write(previous.unionByName(clock_row).agg(F.max("seen").alias("seen")), batch_id).first()["seen"]
+        now = _advance_clock(spark, clock_state, batch, batch_id)
         late = F.unix_seconds("arrival_time") - F.unix_seconds("event_time")
         points = batch.where(late <= LATENESS_SECONDS).select(
             "user_id", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
             F.lit(1).cast("bigint").alias("actions"),
         )
-        merged = merge_sessions(state.read_before(batch_id).unionByName(points))
+        merged = merge_sessions(state.read_before(batch_id).unionByName(points)).persist()
         final = F.lit(now is not None) & (F.unix_seconds("session_end") + horizon < F.lit(now or 0))
         emitted.write(merged.where(final), batch_id)
         state.write(merged.where(~final), batch_id)
+        merged.unpersist()
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)

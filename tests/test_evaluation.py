@@ -4,7 +4,6 @@ import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from jobtrail.operators.evaluation import auc, cumulative_counts, ks, score_bands, score_class_counts, threshold_report
 
@@ -91,4 +90,3 @@ def test_score_bands_put_one_in_top_band(spark):
     got = {r.band: r for r in score_bands(_df(spark, rows), "score").collect()}
     assert sorted(got) == [0, 9] and got[9].rows == 2 and got[9].positives == 1
     assert got[9].positive_rate == 0.5 and abs(got[9].mean_probability - 0.975) < 1e-12
-    assert F is not None
