@@ -48,16 +48,19 @@ def with_school_region(usable: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def daily_active_users(u: DataFrame) -> DataFrame:
+    """Distinct users and lines per UTC event date."""
     return u.groupBy("event_date").agg(F.count_distinct("user_id").alias("users"), _count().alias("actions"))
 
 
 def hourly_action_counts(u: DataFrame) -> DataFrame:
+    """Lines and distinct users per UTC event hour and action: the basic traffic series."""
     return u.groupBy(hour_start(F.col("event_time")).alias("event_hour"), "action").agg(
         _count().alias("actions"), F.count_distinct("user_id").alias("users")
     )
 
 
 def user_activity_summary(u: DataFrame) -> DataFrame:
+    """Per user: lines, views, clicks, applies, distinct jobs and schools, active span and days."""
     a = F.col("action")
     return u.groupBy("user_id").agg(
         _count().alias("actions"),
@@ -91,6 +94,11 @@ def top_users(u: DataFrame, n: int = 100) -> DataFrame:
 
 
 def suspected_bot_users(u: DataFrame, max_per_hour: int = 500) -> DataFrame:
+    """Users with at least one clock hour above ``max_per_hour`` lines, with their peak hour.
+
+    Counts per (user, hour) are combined map-side; the peak is the hour with
+    most lines, the earliest on ties.
+    """
     per_hour = u.groupBy("user_id", hour_start(F.col("event_time")).alias("hour")).agg(_count().alias("n"))
     peak = F.max(F.struct(F.col("n"), (-F.unix_seconds("hour")).alias("neg")))
     per_user = per_hour.groupBy("user_id").agg(
@@ -107,6 +115,7 @@ def suspected_bot_users(u: DataFrame, max_per_hour: int = 500) -> DataFrame:
 
 
 def job_funnel(u: DataFrame) -> DataFrame:
+    """Per job: views, clicks, favorites and applies, distinct applicants and applies per view."""
     a = F.col("action")
     agg = u.groupBy("job_id").agg(
         F.count_if(a == "view").alias("views"),
@@ -169,6 +178,7 @@ def actions_by_region_name(u: DataFrame, schools: DataFrame, region_codes: DataF
 
 
 def school_activity(u: DataFrame, schools: DataFrame) -> DataFrame:
+    """Per school id of the log: volume, reach, applies, active span and current name."""
     per_school = u.groupBy("school_id").agg(
         _count().alias("actions"),
         F.count_distinct("user_id").alias("users"),
@@ -207,6 +217,7 @@ def action_cube(u: DataFrame, job_lines: DataFrame) -> DataFrame:
 
 
 def action_mix_pivot(u: DataFrame) -> DataFrame:
+    """One row per day with a line count for each known action, others and the total."""
     a = F.col("action")
     return u.groupBy("event_date").agg(
         *[F.count_if(a == name).alias(name) for name in KNOWN_ACTIONS],
@@ -232,6 +243,11 @@ def rolling_7day_school_actions(u: DataFrame) -> DataFrame:
 def cross_region_applications(
     u: DataFrame, job_lines: DataFrame, schools: DataFrame, region_codes: DataFrame
 ) -> DataFrame:
+    """Applies per school region and how many go to jobs of another region.
+
+    Apply lines are reduced to (job, school) counts before meeting the two
+    dimensions; lines with either region unknown are left out.
+    """
     applies = u.where(F.col("action") == "apply").groupBy("job_id", "school_id").agg(_count().alias("n"))
     codes = bounded_broadcast(
         region_codes.select(F.col("region_id"), F.col("region_code").alias("job_region_code"))
@@ -247,6 +263,7 @@ def cross_region_applications(
 
 
 def user_primary_school(u: DataFrame) -> DataFrame:
+    """Each user's school with most lines (smallest id on ties) and its share of the user's lines."""
     per_pair = u.groupBy("user_id", "school_id").agg(_count().alias("lines"))
     best = per_pair.groupBy("user_id").agg(
         F.max(F.struct(F.col("lines"), (-F.col("school_id")).alias("neg"))).alias("_b"),
@@ -265,6 +282,7 @@ def _user_days(u: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def retention_cohorts(u: DataFrame) -> DataFrame:
+    """Users per first-active date and how many are active one and seven days later."""
     days, first = _user_days(u)
     joined = days.join(first, "user_id")
     d = F.col("event_date")
@@ -277,6 +295,7 @@ def retention_cohorts(u: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_daily(u: DataFrame) -> DataFrame:
+    """Per day: active users seen for the first time and users seen before."""
     days, first = _user_days(u)
     joined = days.join(first, "user_id")
     return joined.groupBy("event_date").agg(
@@ -286,6 +305,7 @@ def new_vs_returning_daily(u: DataFrame) -> DataFrame:
 
 
 def weekday_hour_heatmap(u: DataFrame) -> DataFrame:
+    """Lines and distinct users by UTC weekday (1 Monday .. 7 Sunday) and hour of day."""
     weekday = (F.weekday("event_date") + 1).cast("int")
     hour = F.floor(F.pmod(F.unix_seconds("event_time"), F.lit(86400)) / 3600).cast("int")
     return u.groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(
@@ -294,6 +314,7 @@ def weekday_hour_heatmap(u: DataFrame) -> DataFrame:
 
 
 def late_arrivals(u: DataFrame) -> DataFrame:
+    """Per event hour: lines, and lines landing more than 1, 6 and 24 hours after their event time."""
     late = F.unix_seconds("arrival_time") - F.unix_seconds("event_time")
     return u.groupBy(hour_start(F.col("event_time")).alias("event_hour")).agg(
         _count().alias("lines"),
@@ -361,6 +382,7 @@ def sample_actions_by_action(u: DataFrame, fraction: float = 0.01, seed: int = 4
 
 
 def user_sessions(u: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of each user's lines, split where the gap exceeds ``gap_seconds``."""
     s = sessionize(u.select("user_id", "event_time", "action", "job_id"), "user_id", "event_time", gap_seconds)
     return s.groupBy("user_id", "session_start").agg(
         F.max("event_time").alias("session_end"),
@@ -371,6 +393,7 @@ def user_sessions(u: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
 
 
 def session_summary_by_day(u: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per UTC date of a session's first line: sessions, users, mean lines and length, apply sessions."""
     sessions = user_sessions(u, gap_seconds)
     seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("session_start") / 86400).cast("int"))

@@ -100,12 +100,14 @@ def merge_current_jobs(spark: SparkSession, incoming: DataFrame, table: str) ->
 
 
 def current_jobs_of_versions(latest: DataFrame) -> DataFrame:
+    """The current job columns from stored latest versions."""
     return latest.select("job_id", *_job_columns(F.col("value")), "updated_at").select(
         "job_id", "title", "region_id", "updated_at", "salary", "job_type"
     )
 
 
 def read_latest_version(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
     versions = _committed_versions(spark, table)
     return spark.read.parquet(f"{table}/v={max(versions)}") if versions else None
 

@@ -47,6 +47,7 @@ def short_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_labelled_lines(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Typed examples of both tables, tagged with their source."""
     return example_rows(train, "train").unionByName(example_rows(test, "test"))
 
 
@@ -88,6 +89,7 @@ def _finite(x: Column) -> Column:
 
 
 def feature_profile(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per (source, feature): rows, unparsable fields, NaNs, infinities and finite-value statistics."""
     cells = _feature_cells(train, "train").unionByName(_feature_cells(test, "test"))
     x = F.col("x")
     fin = F.when(_finite(x), x)
@@ -104,6 +106,10 @@ def feature_profile(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def feature_label_correlation(train: DataFrame) -> DataFrame:
+    """Per feature: rows with a finite value, Pearson correlation with the label, class means.
+
+    Only rows labelled exactly 0 or 1 count; a constant column gives NULL.
+    """
     cells = _feature_cells(train, "train").where(F.col("label").isin(0.0, 1.0) & _finite(F.col("x")))
     corr = F.corr("x", "label")
     return cells.groupBy("feature").agg(
@@ -127,6 +133,7 @@ def approx_feature_quantiles(
 
 
 def labelled_line_audit(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per (source, file): lines, headers, short and wide lines, bad labels, coerced fields."""
     def audit(lines: DataFrame, source: str) -> DataFrame:
         v = F.col("value")
         n = field_count(v)
@@ -150,12 +157,14 @@ def _uids(lines: DataFrame) -> DataFrame:
 
 
 def train_test_uid_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
+    """uids present in both tables (exact text), with their row counts in each."""
     a = _uids(train).groupBy("uid").agg(F.count(F.lit(1)).alias("train_lines"))
     b = _uids(test).groupBy("uid").agg(F.count(F.lit(1)).alias("test_lines"))
     return a.join(b, "uid", "inner")
 
 
 def conflicting_training_uids(train: DataFrame) -> DataFrame:
+    """Training uids with two or more distinct lines, and whether their labels disagree."""
     v = F.col("value")
     label = numeric_value(F.when(field_count(v) >= 2, raw_field(v, 1)))
     rows = train.select(raw_field(v, 0).alias("uid"), "value", label.alias("label"))

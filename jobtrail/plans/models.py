@@ -61,6 +61,7 @@ def assemble_features(columns: list[str], output: str = "features") -> VectorAss
 
 
 def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
+    """Fit a pipeline of feature stages and an estimator."""
     return Pipeline(stages=stages).fit(train)
 
 
@@ -81,10 +82,12 @@ def logistic_l2(reg: float = 0.01, max_iter: int = 100, tol: float = 1e-10) -> L
 
 
 def fit_logistic_plain(train: DataFrame) -> PipelineModel:
+    """Fit the plain logistic pipeline on training examples."""
     return fit_pipeline(train, [assemble_features(FEATURES), logistic_plain()])
 
 
 def fit_logistic_l2(train: DataFrame, reg: float = 0.01) -> PipelineModel:
+    """Fit the L2 logistic pipeline on training examples."""
     return fit_pipeline(train, [assemble_features(FEATURES), logistic_l2(reg)])
 
 
@@ -109,10 +112,12 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = True) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline."""
     return PipelineModel.load(path)
 
 
 def logistic_coefficients(model: PipelineModel, intercept: bool) -> list[tuple[str, float]]:
+    """(term, weight) pairs of a fitted logistic pipeline, the intercept first when asked."""
     lr = model.stages[-1]
     rows = [(name, float(w)) for name, w in zip(FEATURES, lr.coefficients.toArray())]
     return ([("intercept", float(lr.intercept))] if intercept else []) + rows
@@ -137,6 +142,7 @@ def encode_missing(columns: list[str], missing: float = 0.0) -> SQLTransformer:
 
 
 def encoded_columns(columns: list[str]) -> list[str]:
+    """Names of the missing-aware copies of the given features."""
     return [f"{c}_{side}" for c in columns for side in ("lo", "hi")]
 
 
@@ -159,12 +165,14 @@ def holdout_flag(seed: int = 123, train_ratio: float = 0.9):
 
 
 def fit_boosted_trees(train: DataFrame, rounds: int = 50, seed: int = 123, train_ratio: float = 0.9) -> PipelineModel:
+    """Fit the boosted-tree pipeline on the training rows outside the seeded holdout."""
     fit_part = train.where(~holdout_flag(seed, train_ratio))
     stages = [encode_missing(FEATURES), assemble_features(encoded_columns(FEATURES)), boosted_trees(rounds, seed=seed)]
     return fit_pipeline(fit_part, stages)
 
 
 def score_boosted(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """uid, label and the unclipped boosted score of each example."""
     return model.transform(df).select("uid", "label", "prediction")
 
 

@@ -28,6 +28,7 @@ def class_of(probability: Column) -> Column:
 
 
 def score_fixed_logistic(test: DataFrame, weights: list[float] | None = None, intercept: float | None = None) -> DataFrame:
+    """uid, label, class and probability of each test example under a known logistic model."""
     ex = example_rows(test)
     p = logistic_probability([F.col(c) for c in FEATURES], weights or FIXED_WEIGHTS,
                              FIXED_INTERCEPT if intercept is None else intercept)
