@@ -152,16 +152,16 @@ def run_parse_action_lines(spark, tables_dir: str) -> DataFrame:
 
 
 def run_quarantine_action_lines(spark, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write rejected lines to a quarantine folder and return them.
-
-    The per-reason counts are reported with ``quarantine_counts``.
-    """
+    """Write rejected lines to ``out/quarantine`` and their count per reason to
+    ``out/counts`` (from the written rows), and return the rejected lines."""
     from jobtrail.session import run_folder
 
     out = out or run_folder(spark, "quarantine_action_lines")
     bad = quarantine_action_lines(Tables(spark, tables_dir).action_lines())
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    written = spark.read.parquet(f"{out}/quarantine")
+    quarantine_counts(written).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/counts")
+    return written
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:

@@ -176,7 +176,8 @@ def conflicting_training_uids(train: DataFrame) -> DataFrame:
 
 
 def run_parse_labelled_lines(spark, d: str, out: str | None = None) -> DataFrame:
-    """Typed examples of both tables; short lines are written aside and counted."""
+    """Typed examples of both tables; short lines are written to ``out/short_lines``
+    and counted per source in ``out/short_line_counts``."""
     from jobtrail.session import run_folder
 
     t = Tables(spark, d)
@@ -185,6 +186,8 @@ def run_parse_labelled_lines(spark, d: str, out: str | None = None) -> DataFrame
         short_lines(t.test_lines()).withColumn("source", F.lit("test"))
     )
     short.write.mode("overwrite").parquet(f"{out}/short_lines")
+    counts = spark.read.parquet(f"{out}/short_lines").groupBy("source").agg(F.count(F.lit(1)).alias("lines"))
+    counts.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/short_line_counts")
     return parse_labelled_lines(t.train_lines(), t.test_lines())
 
 

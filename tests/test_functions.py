@@ -107,3 +107,13 @@ def test_enrichable_lines_keep_original_text(spark):
 def test_tab_field_other_separator(spark, sep):
     df = spark.createDataFrame([(f"a{sep}b",)], "v string")
     assert df.select(tab_field(F.col("v"), 1, sep)).first()[0] == "b"
+
+
+def test_quarantine_job_writes_counts(spark, odd, tmp_path):
+    from jobtrail.plans.actions import run_quarantine_action_lines
+
+    out = str(tmp_path / "q")
+    bad = run_quarantine_action_lines(spark, odd, out)
+    counts = {r.reason: int(r.lines) for r in spark.read.option("header", True).csv(f"{out}/counts").collect()}
+    assert sum(counts.values()) == bad.count() and set(counts) <= {"short", "bad_user", "bad_school", "bad_job",
+                                                                    "bad_time", "bad_group"}

@@ -103,3 +103,14 @@ def test_boosted_fit_is_repeatable(spark, sf0001):
     a = M.score_boosted(M.fit_boosted_trees(training_examples(t.train_lines()), rounds=5), test).collect()
     b = M.score_boosted(M.fit_boosted_trees(training_examples(t.train_lines()), rounds=5), test).collect()
     assert sorted((r.uid, r.prediction) for r in a) == sorted((r.uid, r.prediction) for r in b)
+
+
+def test_plain_model_reloads_with_same_probabilities(spark, sf0001, tmp_path):
+    out = str(tmp_path / "plain")
+    scores = M.logistic_plain_job(spark, f"{sf0001}/train_lines.parquet", f"{sf0001}/test_lines.parquet", out)
+    again = M.score_logistic(M.load_model(f"{out}/target/model/lrPlain"), example_rows(Tables(spark, sf0001).test_lines()))
+
+    def key(r):
+        return (r.uid, repr(r.label), repr(r.probability))
+
+    assert sorted(map(key, scores.collect())) == sorted(map(key, again.collect()))
