@@ -6,7 +6,7 @@ used by the jobs:
 
 * well-formed lines, typed (``parse_action_lines``) and their complement with
   the first failed check (``quarantine_action_lines``);
-* enrichable lines, the reference rule of the enrichment job: integer ids of
+* enrichable lines, the rule of the enrichment job: integer ids of
   any length and group 0, ids kept as the original text;
 * usable lines, the base of every activity report: well-formed, group 0, and
   each distinct line text counted once.
