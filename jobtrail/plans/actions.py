@@ -263,3 +263,31 @@ QUARANTINED_ACTIONS_DUCKDB = _DUCK_CHECKED + (
 QUARANTINE_REASON_COUNTS_DUCKDB = _DUCK_CHECKED + (
     "SELECT reason, count(*) AS lines FROM checked WHERE reason IS NOT NULL GROUP BY 1"
 )
+
+
+USABLE_SCHEMA = (
+    "value string, action string, user_id bigint, school_id bigint, job_id bigint, "
+    "event_time timestamp, arrival_time timestamp, event_date date"
+)
+
+
+def write_usable_actions(spark, lines: DataFrame, out: str) -> DataFrame:
+    """Write the usable lines once as a table partitioned by event date.
+
+    Reports can then read typed columns of the dates they need (partition
+    pruning) instead of parsing and de-duplicating the raw log each time.
+    Returns the written table.
+    """
+    usable_actions(lines).write.mode("overwrite").partitionBy("event_date").parquet(out)
+    return spark.read.schema(USABLE_SCHEMA).parquet(out)
+
+
+def run_usable_actions(spark, tables_dir: str) -> DataFrame:
+    from jobtrail.session import run_folder
+
+    return write_usable_actions(spark, Tables(spark, tables_dir).action_lines(), run_folder(spark, "usable_actions"))
+
+
+USABLE_ACTIONS_DUCKDB = USABLE_ACTIONS_DUCKDB_CTE + (
+    "SELECT value, action, user_id, school_id, job_id, event_time, arrival_time, event_date FROM usable"
+)
