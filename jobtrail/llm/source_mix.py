@@ -6,8 +6,9 @@ probability, and the fractions of a source are rounded against each other:
 two documents meet, one passes words of probability to the other until one of
 them is certain, and the undecided one meets the next. The direction is drawn
 so that each document keeps its expected copies, while the words promised by
-the pair never change. So the words taken miss the target by less than the
-one document per source that is left at the very end.
+the pair never change. Long documents meet first, so that short ones make up
+for them. The words taken miss the target by at most half of the one document
+per source that is left at the very end.
 
 Documents first meet within small blocks, each of which leaves one undecided
 document. These meet in blocks again, up to a single one per source. A source
@@ -81,7 +82,7 @@ def _round_blocks(units: DataFrame, seed: int) -> DataFrame:
     blocks = F.ceil(F.col("left") / BLOCK)
     grouped = units.withColumn("blocks", blocks).groupBy(
         "source", "blocks", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")).alias("block")
-    ).agg(F.sort_array(F.collect_list(unit)).alias("units"))
+    ).agg(F.sort_array(F.collect_list(unit), asc=False).alias("units"))
 
     def settle(state: Column, other: Column) -> Column:
         held = state["held"]
@@ -134,8 +135,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
         open_units = settled.where(undecided)
     picked = planned.select("source", "key", F.lit(0).alias("extra")).limit(0)
     for settled in decided:
-        # the last unit of a source may still be undecided and is then drawn
-        extra = F.when(_uniform("key", F.lit(seed)) < F.col("chance"), 1).otherwise(0)
+        # the last unit of a source may still be undecided and goes to the nearer side
+        extra = F.when(F.col("chance") >= 0.5, 1).otherwise(0)
         picked = picked.unionByName(settled.select("source", "key", extra.alias("extra")))
     picked = picked.select(F.col("source").alias("s"), F.col("key").alias("k"), "extra")
     joined = planned.join(picked, F.col("source").eqNullSafe(F.col("s")) & (F.col("key") == F.col("k")), "left")
