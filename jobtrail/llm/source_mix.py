@@ -97,7 +97,7 @@ def _round_blocks(units: DataFrame, seed: int) -> DataFrame:
     start = F.struct(F.col("units")[0].alias("held"), F.slice("units", 1, 0).alias("done"))
     rest = F.slice("units", 2, F.size("units"))
     result = F.aggregate(rest, start, settle, lambda s: F.concat(s["done"], F.array(s["held"])))
-    return grouped.select("source", F.col("blocks").alias("left"), F.explode(result).alias("unit")).select(
+    return grouped.select("source", F.col("blocks").alias("left"), F.explode_outer(result).alias("unit")).select(
         "source", "left", "unit.*")
 
 
