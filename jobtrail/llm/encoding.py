@@ -61,6 +61,10 @@ class TextEncoder:
         self._first = _Words(self.tokenizer, "", cached_words // 6)
         self._later = _Words(self.tokenizer, " ", cached_words)
         self._line_feed = self._first["\n"]
+        self.vocabulary = self.tokenizer.get_vocab_size()
+
+    def decode(self, ids: array) -> str:
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
     def encode(self, text: str | None) -> bytes:
         if not text:

@@ -78,7 +78,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file:
                     target = attempt_file(folder, "records", ".bin")
                     fs, path = open_location(target)
                     fs.create_dir(path.rpartition("/")[0], recursive=True)
-                    out = fs.open_output_stream(path)
+                    out = fs.open_output_stream(path, compression=None)
                 ids = encoder.encode(text) + end
                 record = frame(doc_id, ids)
                 out.write(record)
