@@ -12,17 +12,25 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.operators.joins import bounded_broadcast
 from jobtrail.operators.records import label_flags
 from jobtrail.session import shared_root
 
 DEFAULT_THRESHOLDS = [i / 10 for i in range(10)]
 
 
-def class_counts(df: DataFrame, label: str = "label", label_mode: str = "exact") -> DataFrame:
-    """One row: positives P and negatives N."""
-    pos, neg = label_flags(F.col(label), label_mode)
-    return df.agg(F.count_if(pos).alias("P"), F.count_if(neg).alias("N"))
+def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
+    """Positives, negatives and other rows under both label rules, from one scan.
+
+    The rule ``exact`` takes labels as they are, ``truncate`` cuts them toward
+    zero first. Always two rows.
+    """
+    counts, rows = [], []
+    for rule in ("exact", "truncate"):
+        pos, neg = label_flags(F.col(label), rule)
+        counts.append(F.struct(F.lit(rule).alias("rule"), F.count_if(pos).alias("positives"), F.count_if(neg).alias("negatives"),
+                               F.count_if(~pos & ~neg).alias("others")).alias(rule))
+        rows.append(F.col(rule))
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
 
 
 def threshold_confusion(
@@ -91,18 +99,22 @@ def _reduced_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     return score_class_counts(df, score, label).checkpoint(eager=True)
 
 
-def cumulative_counts(counts: DataFrame, ranges: int = 64) -> DataFrame:
+def cumulative_counts(counts: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add inclusive running sums cum_pos, cum_neg in ascending score order,
     and the class totals P and N.
 
-    Distinct scores are cut into about ``ranges`` score ranges at approximate
+    Distinct scores are cut into about ``ranges`` score ranges (by default one
+    for every 100,000 distinct scores, at most 10,000) at approximate
     quantiles; running sums are taken within each range, and each range is
     offset by the totals of the ranges below it. The offsets table has one
     row per range, so broadcasting it is bounded by ``ranges``.
     """
+    if ranges is None:
+        ranges = min(10_000, counts.count() // 100_000 + 1)
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile("score", probs, 0.001))) if ranges > 1 else []
-    splits = [float("-inf"), *[c for c in cuts if c not in (float("-inf"), float("inf"))], float("inf")]
+    inner = [c for c in cuts if c not in (float("-inf"), float("inf"))] or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_range").transform(counts)
     totals = bucketed.groupBy("_range").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
     below = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +128,7 @@ def cumulative_counts(counts: DataFrame, ranges: int = 64) -> DataFrame:
     )
     w = Window.partitionBy("_range").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = bucketed.withColumn("_cp", F.sum("pos").over(w)).withColumn("_cn", F.sum("neg").over(w))
-    joined = within.join(bounded_broadcast(offsets, max(ranges, 1) * 2), "_range")
+    joined = within.join(F.broadcast(offsets), "_range")
     return joined.select(
         "score", "pos", "neg",
         (F.col("_cp") + F.col("_op")).alias("cum_pos"),

@@ -8,10 +8,9 @@ one task. Dimensions are joined after the fact table has been reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.operators.joins import bounded_broadcast
 from jobtrail.operators.ranking import dense_rank_by_value, top_k_per_group
 from jobtrail.operators.sessions import sessionize
 from jobtrail.plans.actions import usable_actions
@@ -169,7 +168,7 @@ def actions_by_region_name(u: DataFrame, schools: DataFrame, region_codes: DataF
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("school_id").alias("schools"),
     )
-    regions = bounded_broadcast(region_codes.select("region_code", "region_name", "province"))
+    regions = region_codes.select("region_code", "region_name", "province")
     out = regions.join(per_region, "region_code", "left")
     return out.select(
         "region_code", "region_name", "province",
@@ -249,9 +248,7 @@ def cross_region_applications(
     dimensions; lines with either region unknown are left out.
     """
     applies = u.where(F.col("action") == "apply").groupBy("job_id", "school_id").agg(_count().alias("n"))
-    codes = bounded_broadcast(
-        region_codes.select(F.col("region_id"), F.col("region_code").alias("job_region_code"))
-    )
+    codes = region_codes.select(F.col("region_id"), F.col("region_code").alias("job_region_code"))
     jobs = current_job_regions(job_lines).join(codes, "region_id", "inner").select("job_id", "job_region_code")
     lines = applies.join(jobs, "job_id", "inner").join(school_regions(schools), "school_id", "inner")
     lines = lines.where(F.col("region_code").isNotNull())
@@ -275,19 +272,17 @@ def user_primary_school(u: DataFrame) -> DataFrame:
     )
 
 
-def _user_days(u: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _user_days(u: DataFrame) -> DataFrame:
+    """Each user's active days with the first of them, from one scan of the log."""
     days = u.select("user_id", "event_date").distinct()
-    first = days.groupBy("user_id").agg(F.min("event_date").alias("first_date"))
-    return days, first
+    return days.withColumn("first_date", F.min("event_date").over(Window.partitionBy("user_id")))
 
 
 def retention_cohorts(u: DataFrame) -> DataFrame:
     """Users per first-active date and how many are active one and seven days later."""
-    days, first = _user_days(u)
-    joined = days.join(first, "user_id")
     d = F.col("event_date")
     c = F.col("first_date")
-    return joined.groupBy(c.alias("cohort_date")).agg(
+    return _user_days(u).groupBy(c.alias("cohort_date")).agg(
         F.count_if(d == c).alias("users"),
         F.count_if(d == F.date_add(c, 1)).alias("day1"),
         F.count_if(d == F.date_add(c, 7)).alias("day7"),
@@ -296,9 +291,7 @@ def retention_cohorts(u: DataFrame) -> DataFrame:
 
 def new_vs_returning_daily(u: DataFrame) -> DataFrame:
     """Per day: active users seen for the first time and users seen before."""
-    days, first = _user_days(u)
-    joined = days.join(first, "user_id")
-    return joined.groupBy("event_date").agg(
+    return _user_days(u).groupBy("event_date").agg(
         F.count_if(F.col("event_date") == F.col("first_date")).alias("new_users"),
         F.count_if(F.col("event_date") > F.col("first_date")).alias("returning_users"),
     )

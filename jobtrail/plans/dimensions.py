@@ -142,6 +142,22 @@ def job_history(job_lines: DataFrame) -> DataFrame:
     )
 
 
+def job_version_churn(job_lines: DataFrame) -> DataFrame:
+    """How often each job moved to another region between its versions, for jobs that did.
+
+    Versions without a region say nothing about it and are passed over.
+    """
+    versions = job_candidates(job_lines).groupBy("job_id", "updated_at").agg(F.max("value").alias("value"))
+    regions = versions.select("job_id", "updated_at", field(fields_of(F.col("value")), 2).alias("region")).where("region != ''")
+    before = F.lag("region").over(Window.partitionBy("job_id").orderBy("updated_at"))
+    moves = regions.withColumn("moved", before != F.col("region")).groupBy("job_id").agg(F.count_if("moved").alias("changes"))
+    return moves.where("changes > 0")
+
+
+def run_job_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_version_churn(Tables(spark, tables_dir).job_lines())
+
+
 def quarantine_job_lines(job_lines: DataFrame) -> DataFrame:
     """Job lines the job dimension cannot use, with the first failed check."""
     f = fields_of(F.col("value"))

@@ -8,10 +8,11 @@ not examples and are set aside.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import field, field_count, fields_of, is_numeric_text, numeric_value, raw_field
+from jobtrail.operators.evaluation import class_counts
 from jobtrail.operators.records import not_numeric_count
 from jobtrail.sources.tables import Tables
 
@@ -175,6 +176,14 @@ def conflicting_training_uids(train: DataFrame) -> DataFrame:
     return per_uid.where(F.col("versions") >= 2).withColumn("conflicting", F.col("labels") > 1)
 
 
+def run_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class totals of the training and the test examples under both label rules."""
+    tables = Tables(spark, tables_dir)
+    parts = [class_counts(example_rows(lines)).select(F.lit(source).alias("source"), "*")
+             for source, lines in (("train", tables.train_lines()), ("test", tables.test_lines()))]
+    return parts[0].unionByName(parts[1])
+
+
 def run_parse_labelled_lines(spark, d: str, out: str | None = None) -> DataFrame:
     """Typed examples of both tables; short lines are written to ``out/short_lines``
     and counted per source in ``out/short_line_counts``."""

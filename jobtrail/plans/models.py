@@ -81,14 +81,14 @@ def logistic_l2(reg: float = 0.01, max_iter: int = 100, tol: float = 1e-10) -> L
     )
 
 
-def fit_logistic_plain(train: DataFrame) -> PipelineModel:
-    """Fit the plain logistic pipeline on training examples."""
-    return fit_pipeline(train, [assemble_features(FEATURES), logistic_plain()])
+def fit_logistic_plain(train: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the plain logistic pipeline on the named feature columns."""
+    return fit_pipeline(train, [assemble_features(features), logistic_plain()])
 
 
-def fit_logistic_l2(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Fit the L2 logistic pipeline on training examples."""
-    return fit_pipeline(train, [assemble_features(FEATURES), logistic_l2(reg)])
+def fit_logistic_l2(train: DataFrame, reg: float = 0.01, features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the L2 logistic pipeline on the named feature columns."""
+    return fit_pipeline(train, [assemble_features(features), logistic_l2(reg)])
 
 
 def score_logistic(model: PipelineModel, df: DataFrame, with_class: bool = False) -> DataFrame:
@@ -119,7 +119,7 @@ def load_model(path: str) -> PipelineModel:
 def logistic_coefficients(model: PipelineModel, intercept: bool) -> list[tuple[str, float]]:
     """(term, weight) pairs of a fitted logistic pipeline, the intercept first when asked."""
     lr = model.stages[-1]
-    rows = [(name, float(w)) for name, w in zip(FEATURES, lr.coefficients.toArray())]
+    rows = [(name, float(w)) for name, w in zip(model.stages[0].getInputCols(), lr.coefficients.toArray())]
     return ([("intercept", float(lr.intercept))] if intercept else []) + rows
 
 
@@ -157,17 +157,33 @@ def boosted_trees(rounds: int = 50, depth: int = 6, subsample: float = 0.7, cols
     )
 
 
-def holdout_flag(seed: int = 123, train_ratio: float = 0.9):
+def holdout_flag(seed: int = 123, train_ratio: float = 0.9, features: list[str] = FEATURES):
     """True for rows held out of fitting: a seeded hash of the example, so the
     split is the same on every run and partitioning."""
-    h = F.pmod(F.xxhash64(F.lit(seed), "uid", "label", *FEATURES), F.lit(1000))
+    h = F.pmod(F.xxhash64(F.lit(seed), "uid", "label", *features), F.lit(1000))
     return h >= int(round(train_ratio * 1000))
 
 
-def fit_boosted_trees(train: DataFrame, rounds: int = 50, seed: int = 123, train_ratio: float = 0.9) -> PipelineModel:
-    """Fit the boosted-tree pipeline on the training rows outside the seeded holdout."""
-    fit_part = train.where(~holdout_flag(seed, train_ratio))
-    stages = [encode_missing(FEATURES), assemble_features(encoded_columns(FEATURES)), boosted_trees(rounds, seed=seed)]
+def fixed_layout(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """The same rows in partitions and an order that follow from the rows alone.
+
+    Row sampling draws by partition and position, so a fit on this layout does
+    not depend on how many cores or input files there are.
+    """
+    order = F.xxhash64(*df.columns)
+    return df.repartition(df.count() // rows_per_partition + 1, order).sortWithinPartitions(order, *df.columns)
+
+
+def fit_boosted_trees(train: DataFrame, rounds: int = 50, seed: int = 123, train_ratio: float = 0.9,
+                      features: list[str] = FEATURES, missing: float = 0.0, **settings) -> PipelineModel:
+    """Fit the boosted-tree pipeline on the training rows outside the seeded holdout.
+
+    ``features`` names the feature columns, ``missing`` is the value that means
+    missing, and ``settings`` are those of ``boosted_trees``.
+    """
+    fit_part = fixed_layout(train.where(~holdout_flag(seed, train_ratio, features)).select("label", *features))
+    stages = [encode_missing(features, missing), assemble_features(encoded_columns(features)),
+              boosted_trees(rounds, seed=seed, **settings)]
     return fit_pipeline(fit_part, stages)
 
 
@@ -208,8 +224,9 @@ def _set_aside_short(spark: SparkSession, t: Tables, out: str) -> None:
 
 
 def _write_report(spark: SparkSession, scores: DataFrame, score: str, out: str, label_mode: str) -> None:
-    """Write the ten-row threshold report, computed in one pass over the scores."""
+    """Write the ten-row threshold report with the class totals P and N, in one pass over the scores."""
     report = threshold_report(scores, score, label_mode=label_mode)
+    report = report.withColumn("P", F.col("tp") + F.col("fn")).withColumn("N", F.col("fp") + F.col("tn"))
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out}/target/report")
 
 

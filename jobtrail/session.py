@@ -2,11 +2,13 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 so that a lost executor never takes an intermediate result with it. When the
-setting is missing (a local run), a fresh folder is made and registered.
+setting is missing, a local run gets a fresh folder; on a cluster that is an
+error, as executors could not see each other's files.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,6 +20,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.getCheckpointDir() and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="jobtrail-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
