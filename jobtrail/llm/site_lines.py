@@ -2,7 +2,8 @@
 
 A line is judged by the share of its own host's pages that contain it, so the
 same words can be boilerplate on one site and content on another. Lines travel
-as hashes; page texts move once, for the final clean-up.
+as hashes. The visible text is taken out of the html once and written to shared
+storage, and page texts move once, for the final clean-up.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.llm.storage import saved
+
 # elements that start a new line of visible text
 BLOCKS = ("address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
           "head header hr html li main nav ol option p pre section table td th title tr ul").split()
@@ -38,9 +41,9 @@ def drop_site_lines(pages: DataFrame, most: float = 0.5, fewest_pages: int = 3)
     form one site. Null html has no lines and an empty text. Repeated rows count
     as pages of their own. An empty table gives an empty result.
     """
-    rows = pages.select("page_id", host_of(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page_key"),
-                        F.coalesce("html", F.lit("")).alias("html"))
-    hashed = F.array_distinct(F.transform(visible_lines(F.col("html")), lambda line: F.xxhash64(F.lower(line))))
+    rows = saved(pages.select("page_id", host_of(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page_key"),
+                              visible_lines(F.coalesce("html", F.lit(""))).alias("lines")), "page-lines")
+    hashed = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(F.lower(line))))
     lines = rows.select("host", "page_key", F.explode_outer(hashed).alias("line"))
     frequent = lines.groupBy("host", "line").agg(F.count("line").alias("n")).where(F.col("n") >= fewest_pages)
     totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
@@ -49,7 +52,7 @@ def drop_site_lines(pages: DataFrame, most: float = 0.5, fewest_pages: int = 3)
     drops = lines.join(boilerplate, ["host", "line"]).groupBy("page_key").agg(F.collect_set("line").alias("drops"))
     cleaned = rows.join(drops, "page_key", "left").select(
         "page_id", "host", F.coalesce("drops", F.array().cast("array<bigint>")).alias("drops"),
-        visible_lines(F.col("html")).alias("lines"))
+        "lines")
     kept = F.filter("lines", lambda line: ~F.array_contains("drops", F.xxhash64(F.lower(line))))
     return cleaned.select("page_id", "host", kept.alias("kept"), F.size("lines").alias("n_lines")).select(
         "page_id", "host", F.array_join("kept", "\n").alias("text"), "n_lines",
