@@ -6,8 +6,8 @@ hashed and joined with those of the benchmark. A run of matching windows counts
 only if the placeholders are consistent: each benchmark value must stand for
 one value in the document and the other way round.
 
-Everything runs as column expressions. Documents give one hash per word, and
-only those that occur in the benchmark go past the first join.
+Everything runs as column expressions. Of a document's windows, only those
+whose first words also begin a benchmark window are hashed whole and joined.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 WINDOW, SHORTEST = 13, 8
 BROADCAST_HASHES = 1_000_000  # of 8 bytes each
+# windows of documents are looked at if their first words begin a benchmark window, by a bit set of fixed size
+BEGINNING, BITS = 4, 1 << 20
 # units that count as a placeholder when they follow a number
 UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l kb mb gb tb s sec ms min h hr hrs kwh w kw mph kmh "
          "inch inches feet foot yards miles meters metres grams pounds litres liters seconds minutes hours "
@@ -43,28 +45,46 @@ def _is_slot(word: Column) -> Column:
     return (word < ":") & ((word >= "0") | word.startswith(NAME) | word.startswith(UNIT))
 
 
-def _windows(text: Column, widths: list[int]) -> Column:
-    """Per window: hash of its template, position, and the values in its placeholders."""
+def _beginning(template: Column, position: Column) -> Column:
+    """Hash of the first words of a window."""
+    return F.xxhash64(*[F.get(template, position + k) for k in range(-1, BEGINNING - 1)])
+
+
+def _windows(text: Column, widths: list[int], known: Column | None = None) -> Column:
+    """Per window: hash of its template and of its beginning, position, and the values in its placeholders.
+
+    ``known`` is a set of beginnings as ``_beginning_bits`` makes it; windows that begin otherwise are left out.
+    """
     def slide(t: Column) -> Column:
         n = F.size(t["template"])
 
-        def of(width: int) -> Column:
-            starts = F.when(n >= width, F.sequence(F.lit(1), n - width + 1))
-            return F.transform(starts, lambda i: F.struct(
+        def of(starts: Column, width: int) -> Column:
+            return F.transform(F.filter(starts, lambda i: i <= n - width + 1), lambda i: F.struct(
                 F.xxhash64(F.slice(t["template"], i, width)).alias("hash"), i.alias("position"),
-                F.array_compact(F.slice(t["values"], i, width)).alias("values")))
+                F.array_compact(F.transform(F.slice(t["words"], i, width), lambda w: F.when(_is_slot(w), w))).alias("values"),
+                _beginning(t["template"], i).alias("beginning")))
 
-        return F.flatten(F.array_compact(F.array(*[of(w) for w in widths])))
+        starts = F.when(n >= widths[0], F.sequence(F.lit(1), n - widths[0] + 1))
+        if known is not None:
+            starts = F.filter(starts, lambda i: _with(F.pmod(_beginning(t["template"], i), F.lit(BITS)).cast("int"), lambda bit: F.getbit(
+                F.get(known, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1))
+        return _with(starts, lambda s: F.flatten(F.array_compact(F.array(*[of(s, w) for w in widths]))))
 
     def split(words: Column) -> Column:
-        return F.struct(
-            F.transform(words, lambda w: F.when(_is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(w, 1, 1)))
-                        .otherwise(w)).alias("template"),
-            F.transform(words, lambda w: F.when(_is_slot(w), w)).alias("values"))
+        return F.struct(words.alias("words"), F.transform(
+            words, lambda w: F.when(_is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(w, 1, 1))).otherwise(w)).alias("template"))
 
     return _with(_words(text), lambda words: _with(split(words), slide))
 
 
+def _beginning_bits(windows: DataFrame) -> Column:
+    """A constant array of BITS bits, 64 to an item, with those of all ``beginning`` hashes set."""
+    bit = F.pmod("beginning", F.lit(BITS))
+    items = windows.groupBy(F.shiftright(bit, 6).alias("item")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(beginning, {BITS}) & 63))")).alias("bits"))
+    found = dict(map(tuple, items.collect()))
+    return F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(BITS // 64))), ",").cast("array<long>")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in documents: doc_id, text_key, item_id, n_windows, same_values.
 
@@ -86,13 +106,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = sized.select("item_id", F.explode(F.array("text", F.concat(F.lit(", "), "text"))).alias("text")).distinct()
         part = texts.select("item_id", F.explode_outer(_windows(F.col("text"), [width])).alias("w")).select(
             "item_id", F.col("w.hash").alias("hash"), F.col("w.position").alias("item_position"),
-            F.col("w.values").alias("item_values")).where(F.size("item_values") <= width // 2)
+            F.col("w.values").alias("item_values"), F.col("w.beginning").alias("beginning")).where(F.size("item_values") <= width // 2)
         wanted = part if wanted is None else wanted.unionByName(part)
+    known = _beginning_bits(wanted)
+    wanted = wanted.drop("beginning")
     hashes = wanted.select("hash").distinct()
     # a hash join per window where the benchmark's hashes have a small bound, a shuffled join beyond it
     if hashes.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
         hashes = F.broadcast(hashes)
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode_outer(_windows(F.col("text"), widths)).alias("w")).select(
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode_outer(_windows(F.col("text"), widths, known)).alias("w")).select(
         "doc_id", "text_key", F.col("w.hash").alias("hash"), F.col("w.position").alias("position"), F.col("w.values").alias("values")
     ).join(hashes, "hash", "left_semi")
 
