@@ -49,13 +49,18 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def usable_stream(lines: DataFrame) -> DataFrame:
-    """Usable lines of a stream, each text once (its first copy to land)."""
+def usable_stream(lines: DataFrame, action: str | None = None) -> DataFrame:
+    """Usable lines of a stream, each text once (its first copy to land).
+
+    With ``action``, lines of other actions are dropped before their texts
+    would enter the state store.
+    """
     v = F.col("value")
-    first = lines.where(is_usable(v)).dropDuplicates(["value"])
-    typed = first.select("value", "arrival_time", *typed_action_columns(v),
-                         F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"))
-    return typed.withColumn("event_hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / HOUR) * HOUR))
+    typed = lines.where(is_usable(v)).select("value", "arrival_time", *typed_action_columns(v),
+                                             F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"))
+    if action is not None:
+        typed = typed.where(F.col("action") == action)
+    return typed.dropDuplicates(["value"]).withColumn("event_hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / HOUR) * HOUR))
 
 
 # Enrichment -------------------------------------------------------------------
@@ -141,17 +146,17 @@ def _closing_counter(
     out: str,
     checkpoint: str,
     keys: list[str],
-    select_lines,
     close_after_seconds: int,
+    emit_above: int = 0,
 ) -> tuple[BatchLog, VersionedTable, BatchLog]:
     """Count usable lines per (event_hour, keys) and emit each hour once closed.
 
     A line counts when its first copy lands at most ``close_after_seconds``
     after the start of its event hour; later lines are counted as dropped. An
     hour is closed once a line has landed past that limit; its counts then
-    move from the open-hours state to the emitted log. The open state only
-    holds hours that can still change, so it stays small however long the
-    stream runs.
+    leave the open-hours state, and those above ``emit_above`` go to the emitted
+    log. The open state only holds hours that can still change, so it stays
+    small however long the stream runs.
     """
     count_fields = [T.StructField("event_hour", T.TimestampType())]
     count_fields += [T.StructField(k, T.LongType() if k.endswith("_id") else T.StringType()) for k in keys]
@@ -163,7 +168,7 @@ def _closing_counter(
         T.StructField("event_hour", T.TimestampType()), T.StructField("lines", T.LongType())
     ]))
     state_clock = VersionedTable(spark, f"{out}/clock", CLOCK_SCHEMA)
-    stream = select_lines(usable_stream(action_stream(spark, landing)))
+    stream = usable_stream(action_stream(spark, landing))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         hour_s = F.unix_seconds("event_hour")
@@ -178,7 +183,7 @@ def _closing_counter(
         dropped.write(
             batch.where(~F.col("_in_time")).groupBy("event_hour").agg(F.count(F.lit(1)).alias("lines")), batch_id
         )
-        emitted.write(merged.where(closed), batch_id)
+        emitted.write(merged.where(closed & (F.col("actions") > emit_above)), batch_id)
         state.write(merged.where(~closed), batch_id)
         merged.unpersist()
         batch.unpersist()
@@ -195,7 +200,7 @@ def stream_hourly_action_counts(spark: SparkSession, landing: str, out: str, che
     per event hour in ``out/dropped``.
     """
     emitted, state, _ = _closing_counter(
-        spark, landing, out, checkpoint, ["action"], lambda s: s, HOUR + LATENESS_SECONDS
+        spark, landing, out, checkpoint, ["action"], HOUR + LATENESS_SECONDS
     )
     return emitted.read().unionByName(state.read()).select("event_hour", "action", "actions")
 
@@ -203,14 +208,15 @@ def stream_hourly_action_counts(spark: SparkSession, landing: str, out: str, che
 def stream_bot_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str, max_per_hour: int = 500) -> DataFrame:
     """One alert per (user, event hour) above ``max_per_hour`` counted lines.
 
-    Alerts are emitted when their hour closes; at the end of the available
-    files, open hours already above the limit are included as well.
+    ``out/emitted`` holds alerts only, each once, written when its hour closes.
+    The result adds the hours still open at the end of the available files
+    that are already above the limit; their counts can still grow.
     """
     emitted, state, _ = _closing_counter(
-        spark, landing, out, checkpoint, ["user_id"], lambda s: s, HOUR + LATENESS_SECONDS
+        spark, landing, out, checkpoint, ["user_id"], HOUR + LATENESS_SECONDS, max_per_hour
     )
-    counts = emitted.read().unionByName(state.read())
-    return counts.where(F.col("actions") > max_per_hour).select("user_id", "event_hour", "actions")
+    early = state.read().where(F.col("actions") > max_per_hour)
+    return emitted.read().unionByName(early).select("user_id", "event_hour", "actions")
 
 
 # Running totals -----------------------------------------------------------------
@@ -218,7 +224,7 @@ def stream_bot_alerts(spark: SparkSession, landing: str, out: str, checkpoint: s
 
 def _pair_totals(
     spark: SparkSession, landing: str, out: str, checkpoint: str, group: list[T.StructField], member: str,
-    select_lines,
+    action: str | None = None,
 ) -> VersionedTable:
     """Maintain per-group line totals and distinct members after every micro-batch.
 
@@ -231,7 +237,7 @@ def _pair_totals(
     totals_schema = T.StructType([*group, T.StructField("actions", T.LongType()), T.StructField("members", T.LongType())])
     pairs = VersionedTable(spark, f"{out}/pairs", pair_schema)
     totals = VersionedTable(spark, f"{out}/totals", totals_schema)
-    stream = select_lines(usable_stream(action_stream(spark, landing)))
+    stream = usable_stream(action_stream(spark, landing), action)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.groupBy(*names, member).agg(F.count(F.lit(1)).alias("lines"))
@@ -252,8 +258,7 @@ def _pair_totals(
 def stream_job_apply_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Running application lines and distinct applicants per job."""
     totals = _pair_totals(
-        spark, landing, out, checkpoint, [T.StructField("job_id", T.LongType())], "user_id",
-        lambda s: s.where(F.col("action") == "apply"),
+        spark, landing, out, checkpoint, [T.StructField("job_id", T.LongType())], "user_id", "apply",
     )
     return totals.read().select("job_id", F.col("actions").alias("applies"), F.col("members").alias("appliers"))
 
@@ -267,7 +272,6 @@ def stream_school_daily_upsert(spark: SparkSession, landing: str, out: str, chec
     totals = _pair_totals(
         spark, landing, out, checkpoint,
         [T.StructField("school_id", T.LongType()), T.StructField("event_date", T.DateType())], "user_id",
-        lambda s: s,
     )
     return totals.read().select("school_id", "event_date", "actions", F.col("members").alias("users"))
 

@@ -94,6 +94,21 @@ def test_stream_bot_alerts_equal_batch(spark, sf0001, run_twice):
     assert _rows(got) == _rows(want)
 
 
+def test_emitted_bot_alerts_are_closed_hours_above_the_limit(spark, tmp_path):
+    def land(minute_of_arrival, users):
+        at = f"timestamp'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, {minute_of_arrival})"
+        rows = [(f"0\tview\t{u}\t2026-03-01 0{minute_of_arrival // 60}:00:{k:02d}\t1\t1", "f", k) for k, u in enumerate(users)]
+        lines = spark.createDataFrame(rows, "value string, file_name string, line_no long").withColumn("arrival_time", F.expr(at))
+        lines.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        jobs.stream_bot_alerts(spark, *(str(tmp_path / n) for n in ("landing", "out", "ck")), max_per_hour=2)
+        return [(r.user_id, r.actions) for r in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "out/emitted")).collect()]
+
+    assert land(1, [7, 7, 7, 8]) == []
+    assert land(2 * 60, [8]) == []
+    assert land(5 * 60, [9]) == [(7, 3)]
+    assert land(9 * 60, [9]) == [(7, 3)]
+
+
 def test_stream_sessions_equal_batch(spark, sf0001, run_twice):
     got = run_twice(lambda l, o, c: jobs.stream_user_sessions(spark, l, o, c))
     u = usable_actions(Tables(spark, sf0001).action_lines())
