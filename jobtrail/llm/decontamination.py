@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units after numbers, and capitalised words
 within a sentence turn into typed placeholders. Windows of template words are
-hashed and joined with those of the benchmark. A run of matching windows counts
-only if the placeholders are consistent: each benchmark value must stand for
-one value in the document and the other way round.
+hashed and joined with those of the benchmark. A matching window counts only if
+its placeholders are consistent: each benchmark value must stand for one value
+in the document, and different names for different names.
 
 Everything runs as column expressions. Of a document's windows, only those
 whose first words also begin a benchmark window are hashed whole and joined.
@@ -85,13 +85,22 @@ def _beginning_bits(windows: DataFrame) -> Column:
     return F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(BITS // 64))), ",").cast("array<long>")
 
 
+def _is_consistent(slots: Column) -> Column:
+    """Whether each benchmark value stands for one value, and different names for different names.
+
+    Different numbers or units may become equal: 5 and 3 apples can turn into 4 and 4.
+    """
+    names = F.filter(slots, lambda s: s["theirs"].startswith(NAME))
+    return (F.size(F.array_distinct(slots["theirs"])) == F.size(slots)) & (F.size(F.array_distinct(names["ours"])) == F.size(names))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in documents: doc_id, text_key, item_id, n_windows, same_values.
 
     A document holds an item if it shares a window of 13 template words with
     it, or the whole item where that has 8 to 12 words, with consistent
     placeholders. Shorter items are too common to search for. At least half of
-    a window must be plain words. ``n_windows`` counts the shared windows of
+    a window must be plain words. ``n_windows`` counts the consistent windows of
     the best alignment, ``same_values`` tells if no value was changed there,
     and ``text_key`` is the hash of the text. Null and empty texts hold
     nothing. Repeated documents and items give one row for each pair of ids.
@@ -118,14 +127,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "text_key", F.col("w.hash").alias("hash"), F.col("w.position").alias("position"), F.col("w.values").alias("values")
     ).join(hashes, "hash", "left_semi")
 
-    pairs = F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours"))
-    runs = found.join(wanted, "hash").groupBy(
-        "doc_id", "text_key", "item_id", (F.col("position") - F.col("item_position")).alias("shift")
-    ).agg(F.count_distinct("item_position").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
-    n = F.size("slots")
-    consistent = ((F.size(F.array_distinct(F.col("slots.theirs"))) == n) & (F.size(F.array_distinct(F.col("slots.ours"))) == n))
-    unchanged = F.forall("slots", lambda s: s["theirs"] == s["ours"])
-    return runs.where(consistent).groupBy("doc_id", "text_key", "item_id").agg(
+    slots = F.array_distinct(F.arrays_zip(F.col("item_values").alias("theirs"), F.col("values").alias("ours")))
+    runs = found.join(wanted, "hash").select(
+        "doc_id", "text_key", "item_id", (F.col("position") - F.col("item_position")).alias("shift"), "item_position", slots.alias("slots")
+    ).where(_is_consistent(F.col("slots"))).groupBy("doc_id", "text_key", "item_id", "shift").agg(
+        F.size(F.collect_set("item_position")).alias("n_windows"),
+        F.size(F.collect_set(F.when(F.forall("slots", lambda s: s["theirs"] == s["ours"]), F.col("item_position")))).alias("n_same"))
+    unchanged = F.col("n_same") == F.col("n_windows")
+    return runs.groupBy("doc_id", "text_key", "item_id").agg(
         F.max("n_windows").alias("n_windows"), F.max_by(unchanged, F.struct("n_windows", unchanged)).alias("same_values"))
 
 

@@ -152,6 +152,15 @@ def test_inconsistent_values_are_no_leak(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs_of(spark, rows), items).collect()} == {2}
 
 
+def test_one_changed_number_spoils_only_its_windows(spark):
+    item = f"{prose(21, 20)} has 12 boxes {prose(22, 20)} and 12 lids {prose(23, 20)}"
+    apples = "there are 5 apples and 3 pears in the bag that somebody left on the table"
+    items = spark.createDataFrame([(1, item), (2, apples)], "item_id long, text string")
+    rows = [(1, item.replace("12 lids", "13 lids"), "en", "a"), (2, apples.replace("5", "4").replace("3", "4"), "en", "a")]
+    found = {(r.doc_id, r.item_id, r.same_values) for r in decontamination.find_leaks(docs_of(spark, rows), items).collect()}
+    assert found == {(1, 1, False), (2, 2, False)}
+
+
 def test_language_backs_off_to_ngrams(spark):
     english, german = "the house and the garden with a tree", "das haus und der garten mit einem baum"
     model = language.fit_language_model(docs_of(spark, [(1, english, "en", "a"), (2, german, "de", "a"), (3, None, "fr", "a"), (4, "x", None, "a")]))
