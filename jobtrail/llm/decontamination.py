@@ -4,7 +4,9 @@ Texts become templates: numbers, units after numbers, and capitalised words
 within a sentence turn into typed placeholders. Windows of template words are
 hashed and joined with those of the benchmark. A matching window counts only if
 its placeholders are consistent: each benchmark value must stand for one value
-in the document, and different names for different names.
+in the document, and different names for different names. Windows are compared
+word for word as well, which finds copies of short items and of those that are
+mostly numbers or names.
 
 Everything runs as column expressions. Of a document's windows, only those
 whose first words also begin a benchmark window are hashed whole and joined.
@@ -13,6 +15,7 @@ whose first words also begin a benchmark window are hashed whole and joined.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l kb mb gb tb s sec ms min
          "inch inches feet foot yards miles meters metres grams pounds litres liters seconds minutes hours "
          "days weeks months years dollars cents euros pounds percent degrees").split()
 NAME, UNIT = "\x01", "\x02"
+FORMS = ("plain", "template")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,36 +49,48 @@ def _is_slot(word: Column) -> Column:
     return (word < ":") & ((word >= "0") | word.startswith(NAME) | word.startswith(UNIT))
 
 
-def _beginning(template: Column, position: Column) -> Column:
+def _forms(words: Column) -> list[Column]:
+    """The words as they are, and with placeholders, named as in FORMS."""
+    return [F.transform(words, lambda w: F.when(w < "0", F.substring(w, 2, 1_000_000)).otherwise(w)).alias("plain"),
+            F.transform(words, lambda w: F.when(_is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(w, 1, 1))).otherwise(w)).alias("template")]
+
+
+def _beginning(form: Column, position: Column, width: int) -> Column:
     """Hash of the first words of a window."""
-    return F.xxhash64(*[F.get(template, position + k) for k in range(-1, BEGINNING - 1)])
+    return F.xxhash64(*[F.get(form, position + k) for k in range(-1, min(width, BEGINNING) - 1)])
 
 
 def _windows(text: Column, widths: list[int], known: Column | None = None) -> Column:
-    """Per window: hash of its template and of its beginning, position, and the values in its placeholders.
+    """Per window: hash of its words and of its beginning, position, and the values in its placeholders.
 
-    ``known`` is a set of beginnings as ``_beginning_bits`` makes it; windows that begin otherwise are left out.
+    Every window comes word for word, without values; those with placeholders
+    come as templates too. ``known`` is a set of beginnings as
+    ``_beginning_bits`` makes it; windows that begin otherwise are left out.
     """
-    def slide(t: Column) -> Column:
-        n = F.size(t["template"])
+    def of(words: Column, form: Column, exact: bool) -> Column:
+        n = F.size(form)
+
+        def values(i: Column, width: int) -> Column:
+            return F.array().cast("array<string>") if exact else F.array_compact(
+                F.transform(F.slice(words, i, width), lambda w: F.when(_is_slot(w), w)))
 
-        def of(starts: Column, width: int) -> Column:
+        def sized(starts: Column, width: int) -> Column:
             return F.transform(F.filter(starts, lambda i: i <= n - width + 1), lambda i: F.struct(
-                F.xxhash64(F.slice(t["template"], i, width)).alias("hash"), i.alias("position"),
-                F.array_compact(F.transform(F.slice(t["words"], i, width), lambda w: F.when(_is_slot(w), w))).alias("values"),
-                _beginning(t["template"], i).alias("beginning")))
+                F.xxhash64(F.slice(form, i, width)).alias("hash"), i.alias("position"), values(i, width).alias("values"),
+                _beginning(form, i, width).alias("beginning")))
+
+        def is_known(i: Column) -> Column:
+            return reduce(Column.__or__, [_with(F.pmod(_beginning(form, i, k), F.lit(BITS)).cast("int"), lambda bit: F.getbit(
+                F.get(known, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1) for k in sorted({min(w, BEGINNING) for w in widths})])
 
         starts = F.when(n >= widths[0], F.sequence(F.lit(1), n - widths[0] + 1))
         if known is not None:
-            starts = F.filter(starts, lambda i: _with(F.pmod(_beginning(t["template"], i), F.lit(BITS)).cast("int"), lambda bit: F.getbit(
-                F.get(known, F.shiftright(bit, 6)), bit.bitwiseAND(63)) == 1))
-        return _with(starts, lambda s: F.flatten(F.array_compact(F.array(*[of(s, w) for w in widths]))))
-
-    def split(words: Column) -> Column:
-        return F.struct(words.alias("words"), F.transform(
-            words, lambda w: F.when(_is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(w, 1, 1))).otherwise(w)).alias("template"))
+            starts = F.filter(starts, is_known)
+        found = _with(starts, lambda s: F.flatten(F.array_compact(F.array(*[sized(s, w) for w in widths]))))
+        return found if exact else F.filter(found, lambda w: F.size(w["values"]) > 0)
 
-    return _with(_words(text), lambda words: _with(split(words), slide))
+    return _with(_words(text), lambda words: _with(F.struct(words.alias("words"), *_forms(words)), lambda t: F.concat(
+        *[of(t["words"], t[name], name == "plain") for name in FORMS])))
 
 
 def _beginning_bits(windows: DataFrame) -> Column:
@@ -97,16 +113,17 @@ def _is_consistent(slots: Column) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in documents: doc_id, text_key, item_id, n_windows, same_values.
 
-    A document holds an item if it shares a window of 13 template words with
-    it, or the whole item where that has 8 to 12 words, with consistent
-    placeholders. Shorter items are too common to search for. At least half of
-    a window must be plain words. ``n_windows`` counts the consistent windows of
+    A document holds an item if it shares a window of 13 words with it, or the
+    whole item where that is shorter. Placeholders in a window may have other,
+    consistent values if it has 8 words or more and at least half of them are
+    plain; else every word must be the same. So an item of very few words is
+    found in each document that has them in a row. ``n_windows`` counts the consistent windows of
     the best alignment, ``same_values`` tells if no value was changed there,
     and ``text_key`` is the hash of the text. Null and empty texts hold
     nothing. Repeated documents and items give one row for each pair of ids.
     An empty table on either side gives an empty result.
     """
-    items = benchmark.select("item_id", F.size(_words(F.col("text"))).alias("n"), "text").where(F.col("n") >= SHORTEST)
+    items = benchmark.select("item_id", F.size(_words(F.col("text"))).alias("n"), "text").where(F.col("n") > 0)
     widths = sorted(r[0] for r in items.select(F.least("n", F.lit(WINDOW))).distinct().collect()) or [WINDOW]
     wanted = None
     for width in widths:
@@ -115,7 +132,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts = sized.select("item_id", F.explode(F.array("text", F.concat(F.lit(", "), "text"))).alias("text")).distinct()
         part = texts.select("item_id", F.explode_outer(_windows(F.col("text"), [width])).alias("w")).select(
             "item_id", F.col("w.hash").alias("hash"), F.col("w.position").alias("item_position"),
-            F.col("w.values").alias("item_values"), F.col("w.beginning").alias("beginning")).where(F.size("item_values") <= width // 2)
+            F.col("w.values").alias("item_values"), F.col("w.beginning").alias("beginning")).where(
+                F.size("item_values") <= (width // 2 if width >= SHORTEST else 0)).distinct()
         wanted = part if wanted is None else wanted.unionByName(part)
     known = _beginning_bits(wanted)
     wanted = wanted.drop("beginning")

@@ -161,6 +161,16 @@ def test_one_changed_number_spoils_only_its_windows(spark):
     assert found == {(1, 1, False), (2, 2, False)}
 
 
+def test_copies_of_short_items_and_number_series_are_found(spark):
+    texts = ["What comes next in the series: 2, 4, 8, 16, 32, 64, 128, 256, 512?", "Who wrote the Iliad?", "Solve 3 x = 12",
+             "What Is The Name Of The Longest River That Flows Through Southern France And Spain?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"we were asked this: {text} nobody knew", "en", "a") for i, text in enumerate(texts)]
+    rows += [(10, texts[0].replace("2, 4, 8", "3, 9, 27"), "en", "a"), (12, "Solve 3 x = 15", "en", "a")]
+    found = {(r.doc_id, r.item_id, r.same_values) for r in decontamination.find_leaks(docs_of(spark, rows), items).collect()}
+    assert found == {(i, i, True) for i in range(4)}
+
+
 def test_language_backs_off_to_ngrams(spark):
     english, german = "the house and the garden with a tree", "das haus und der garten mit einem baum"
     model = language.fit_language_model(docs_of(spark, [(1, english, "en", "a"), (2, german, "de", "a"), (3, None, "fr", "a"), (4, "x", None, "a")]))
