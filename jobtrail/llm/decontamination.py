@@ -1,12 +1,13 @@
 """Find benchmark questions in documents, also when their numbers or names were changed.
 
-Texts become templates: numbers, units after numbers, and capitalised words
-within a sentence turn into typed placeholders. Windows of template words are
+Texts become templates: numbers, units after numbers, and capitalised words turn
+into typed placeholders. A word that starts a sentence is tried both as a name
+and as a plain word. Windows of template words are
 hashed and joined with those of the benchmark. A matching window counts only if
 its placeholders are consistent: each benchmark value must stand for one value
 in the document, and different names for different names. Windows are compared
-word for word as well, which finds copies of short items and of those that are
-mostly numbers or names.
+word for word as well, without regard to case, which finds copies of short items
+and of those that are mostly numbers or names.
 
 Everything runs as column expressions. Of a document's windows, only those
 whose first words also begin a benchmark window are hashed whole and joined.
@@ -28,8 +29,8 @@ BEGINNING, BITS = 4, 1 << 20
 UNITS = ("mm cm m km in ft yd mi mg g kg lb lbs oz ml l kb mb gb tb s sec ms min h hr hrs kwh w kw mph kmh "
          "inch inches feet foot yards miles meters metres grams pounds litres liters seconds minutes hours "
          "days weeks months years dollars cents euros pounds percent degrees").split()
-NAME, UNIT = "\x01", "\x02"
-FORMS = ("plain", "template")
+# marks in front of words; a capitalised word that starts a sentence may be a name or not
+NAME, UNIT, START = "\x01", "\x02", "\x03"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,21 +39,39 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words; names and units carry a mark in front, numbers start with a digit."""
+    """Lower-case words; names, units and starts of sentences carry a mark in front, numbers start with a digit."""
     named = F.regexp_replace(text, r"(\p{Lu})(?=\p{Ll})(?<=[\p{L}\p{N},;:]\s\p{Lu}|^, \p{Lu})", f"{NAME}$1")
-    joined = F.regexp_replace(F.lower(named), r"(\d)[.,](?=\d)", "$1")
+    started = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{NAME}])(\p{{Lu}})(?=\p{{Ll}})", f"{START}$1")
+    joined = F.regexp_replace(F.lower(started), r"(\d)[.,](?=\d)", "$1")
     united = F.regexp_replace(joined, rf"(\d)\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
-    return F.array_remove(F.split(united, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}]+"), "")
+    return F.array_remove(F.split(united, rf"[^\p{{L}}\p{{M}}\p{{N}}{NAME}{UNIT}{START}]+"), "")
+
+
+def _unmarked(word: Column) -> Column:
+    return F.when(word < "0", F.substring(word, 2, 1_000_000)).otherwise(word)
 
 
 def _is_slot(word: Column) -> Column:
-    return (word < ":") & ((word >= "0") | word.startswith(NAME) | word.startswith(UNIT))
+    return (word < ":") & ~word.startswith(START)
+
+
+def _is_slot_or_start(word: Column) -> Column:
+    return word < ":"
+
 
+# ways to read a text: word for word, and with placeholders, where words that start a sentence are plain or names
+FORMS = {"plain": None, "template": _is_slot, "started": _is_slot_or_start}
 
-def _forms(words: Column) -> list[Column]:
-    """The words as they are, and with placeholders, named as in FORMS."""
-    return [F.transform(words, lambda w: F.when(w < "0", F.substring(w, 2, 1_000_000)).otherwise(w)).alias("plain"),
-            F.transform(words, lambda w: F.when(_is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(w, 1, 1))).otherwise(w)).alias("template")]
+
+def _value(word: Column) -> Column:
+    """A placeholder's value; a name has the same one wherever it stands."""
+    return F.when(word.startswith(START), F.concat(F.lit(NAME), F.substring(word, 2, 1_000_000))).otherwise(word)
+
+
+def _form(words: Column, is_slot: Callable[[Column], Column] | None) -> Column:
+    if is_slot is None:
+        return F.transform(words, _unmarked)
+    return F.transform(words, lambda w: F.when(is_slot(w), F.when(w >= "0", "#").otherwise(F.substring(_value(w), 1, 1))).otherwise(_unmarked(w)))
 
 
 def _beginning(form: Column, position: Column, width: int) -> Column:
@@ -63,19 +82,23 @@ def _beginning(form: Column, position: Column, width: int) -> Column:
 def _windows(text: Column, widths: list[int], known: Column | None = None) -> Column:
     """Per window: hash of its words and of its beginning, position, and the values in its placeholders.
 
-    Every window comes word for word, without values; those with placeholders
-    come as templates too. ``known`` is a set of beginnings as
+    Every window comes word for word, without values, and in the other FORMS
+    where these differ. ``known`` is a set of beginnings as
     ``_beginning_bits`` makes it; windows that begin otherwise are left out.
     """
-    def of(words: Column, form: Column, exact: bool) -> Column:
-        n = F.size(form)
+    def of(words: Column, form: Column, name: str) -> Column:
+        n, is_slot = F.size(form), FORMS[name]
 
         def values(i: Column, width: int) -> Column:
-            return F.array().cast("array<string>") if exact else F.array_compact(
-                F.transform(F.slice(words, i, width), lambda w: F.when(_is_slot(w), w)))
+            return F.array().cast("array<string>") if is_slot is None else F.array_compact(
+                F.transform(F.slice(words, i, width), lambda w: F.when(is_slot(w), _value(w))))
+
+        def differs(i: Column, width: int) -> Column:
+            return F.lit(True) if is_slot is None else F.exists(
+                F.slice(words, i, width), is_slot if name == "template" else lambda w: w.startswith(START))
 
         def sized(starts: Column, width: int) -> Column:
-            return F.transform(F.filter(starts, lambda i: i <= n - width + 1), lambda i: F.struct(
+            return F.transform(F.filter(starts, lambda i: (i <= n - width + 1) & differs(i, width)), lambda i: F.struct(
                 F.xxhash64(F.slice(form, i, width)).alias("hash"), i.alias("position"), values(i, width).alias("values"),
                 _beginning(form, i, width).alias("beginning")))
 
@@ -86,11 +109,11 @@ def _windows(text: Column, widths: list[int], known: Column | None = None) -> Co
         starts = F.when(n >= widths[0], F.sequence(F.lit(1), n - widths[0] + 1))
         if known is not None:
             starts = F.filter(starts, is_known)
-        found = _with(starts, lambda s: F.flatten(F.array_compact(F.array(*[sized(s, w) for w in widths]))))
-        return found if exact else F.filter(found, lambda w: F.size(w["values"]) > 0)
+        return _with(starts, lambda s: F.flatten(F.array_compact(F.array(*[sized(s, w) for w in widths]))))
 
-    return _with(_words(text), lambda words: _with(F.struct(words.alias("words"), *_forms(words)), lambda t: F.concat(
-        *[of(t["words"], t[name], name == "plain") for name in FORMS])))
+    return _with(_words(text), lambda words: _with(F.struct(
+        words.alias("words"), *[_form(words, is_slot).alias(name) for name, is_slot in FORMS.items()]), lambda t: F.concat(
+        *[of(t["words"], t[name], name) for name in FORMS])))
 
 
 def _beginning_bits(windows: DataFrame) -> Column:

@@ -171,6 +171,15 @@ def test_copies_of_short_items_and_number_series_are_found(spark):
     assert found == {(i, i, True) for i in range(4)}
 
 
+def test_names_that_start_sentences_may_change(spark):
+    item = "Tom has 5 apples and 3 pears in his bag. Anna gives him 4 more apples. Tom eats 2 of the pears. How many are left?"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, item.replace("Tom", "Sam").replace("Anna", "Eva"), "en", "a"), (2, item.lower(), "en", "a"), (3, item.upper(), "en", "a"),
+            (4, "It is said that " + item, "en", "a")]
+    found = {(r.doc_id, r.same_values) for r in decontamination.find_leaks(docs_of(spark, rows), items).collect()}
+    assert found == {(1, False), (2, True), (3, True), (4, True)}
+
+
 def test_language_backs_off_to_ngrams(spark):
     english, german = "the house and the garden with a tree", "das haus und der garten mit einem baum"
     model = language.fit_language_model(docs_of(spark, [(1, english, "en", "a"), (2, german, "de", "a"), (3, None, "fr", "a"), (4, "x", None, "a")]))
