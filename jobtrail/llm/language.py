@@ -48,14 +48,15 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, max_rows: int = 3_000, words: int = 20_000, ngrams: int = 20_000) -> LanguageModel:
     """Learn from the columns text and lang; rows that lack either are left out.
 
-    Of more than ``max_rows`` rows a repeatable random sample of about that
-    many is used. The model keeps the most frequent ``words`` words and, of each
+    Of a language with more than ``max_rows`` rows a repeatable random sample of
+    about that many is used, so rare languages are learned however large the
+    others are. The model keeps the most frequent ``words`` words and, of each
     length, ``ngrams`` n-grams per language (ties: smallest first), so its size
     doesn't grow with the corpus.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    share = min(1.0, max_rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    shares = known.groupBy("lang").agg((max_rows / F.count(F.lit(1))).alias("share"))
+    sample = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     word = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("piece")).where("piece != ''")
     counted = word.groupBy("lang", "piece").agg(F.count(F.lit(1)).alias("n"))
     marked = F.concat(F.lit("<"), "piece", F.lit(">"))

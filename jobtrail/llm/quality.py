@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +50,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000,
                       rounds: int = 60) -> PipelineModel | None:
     """Learn ``quality`` (0 or 1) of ``labels`` from the texts of ``docs`` with the same doc_id.
 
-    Of more than ``max_rows`` labels a repeatable random sample of about that
-    many is used. Labels other than 0 and 1 and documents without a doc_id are
+    Of each quality with more than ``max_rows`` labels a repeatable random sample
+    of about that many is used, so a rare one is learned too; ``score_quality``
+    makes up for the changed proportion. Labels other than 0 and 1 and documents without a doc_id are
     left out. Without examples of both classes there is no model.
     """
     usable = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, max_rows / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    # bounded by max_rows, so the documents stay where they are
+    share = {row.quality: min(1.0, max_rows / row["count"]) for row in usable.groupBy("quality").count().collect()}
+    if len(share) < 2:
+        return None
+    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.when(F.col("quality") == 1, share[1]).otherwise(share[0]) * 1_000_000)
+    # bounded by max_rows for each quality, so the documents stay where they are
     joined = docs.join(F.broadcast(sample), "doc_id").select("text", F.col("quality").cast("double").alias("label"))
     train = saved(_described(joined, ["label"]), "quality-examples")
     if train.select("label").distinct().count() < 2:
@@ -68,6 +71,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000,
         VectorAssembler(inputCols=["hashed", *STRUCTURE], outputCol="features"),
         FMClassifier(featuresCol="features", labelCol="label", factorSize=factors, maxIter=rounds, stepSize=0.1, regParam=1e-4,
                      initStd=0.05, seed=7),
+        SQLTransformer(statement=f"SELECT *, {share[0] / share[1]!r}D AS odds FROM __THIS__"),
     ]).fit(train)
 
 
@@ -81,7 +85,9 @@ def score_quality(docs: DataFrame, model: PipelineModel | None, keep: tuple[str,
         return docs.select(*keep, F.lit(0.5).alias("score"))
     named = [F.col(c).alias(f"kept_{k}") for k, c in enumerate(keep)]
     rows = _described(docs.select(*named, "text"), [f"kept_{k}" for k in range(len(keep))])
-    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    # good texts count as often as all their labels do, not only those in the sample
+    chance = vector_to_array("probability")
+    scored = model.transform(rows).withColumn("score", chance[1] * F.col("odds") / (chance[1] * F.col("odds") + chance[0]))
     return scored.select(*[F.col(f"kept_{k}").alias(c) for k, c in enumerate(keep)], "score")
 
 

@@ -191,6 +191,18 @@ def test_language_backs_off_to_ngrams(spark):
     assert {r.lang_pred for r in language.predict_language(docs_of(spark, rows), nothing).collect()} == {"und"}
 
 
+def test_rare_languages_and_labels_are_learned(spark):
+    rows = [(i, prose(i, 20), "en", "a") for i in range(600)] + [(1000 + i, "das haus und der garten | " * 5 + str(i), "de", "a") for i in range(3)]
+    docs = docs_of(spark, rows)
+    assert language.fit_language_model(docs, max_rows=4).languages == ["de", "en"]
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, *_ in rows], "doc_id long, quality int")
+    model = quality.fit_quality_model(docs, labels, max_rows=4, rounds=2)
+    assert model is not None
+    scores = [r.score for r in quality.score_quality(docs, model).collect()]
+    # nearly all labels are good, so an unsure model must lean to that
+    assert sum(scores) / len(scores) > 0.9
+
+
 def test_quality_on_held_out_texts(spark):
     good = [(i, prose(i, 60) + ".", "en", "a") for i in range(60)]
     bad = [(100 + i, " | ".join(prose(500 + i, 60).split()), "en", "a") for i in range(60)]
