@@ -179,19 +179,8 @@ def _links_of(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: fl
                 names=["text_id", "other", "links"])
 
 
-def ngram_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
-    """Class and number of links of each document: doc_id, class_id, n_links.
-
-    Two documents are linked if the Jaccard similarity of their sets of
-    ``words``-word shingles (lower case, words of letters, digits and
-    underscores) is at least ``threshold``. Linked documents and those linked
-    through others form a class, named by its smallest doc_id. ``n_links``
-    counts all other documents linked to this one, copies included. A text with
-    fewer words is one shingle. Null texts and texts without any word have no
-    links and stand alone. Repeated rows are copies of each other. An empty
-    table gives an empty result. The chance to miss a pair is about 1e-5 at a
-    similarity of 0.8 from banding, plus ``tolerance`` from pruning.
-    """
+def _classed(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """As ``ngram_classes``, with the hash of each text and a key that tells classes of the same class_id apart."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = saved(rows.mapInArrow(
         partial(_texts_of, words=words, full=False),
@@ -228,18 +217,36 @@ def ngram_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, toler
               .select("text_id", "first_id", F.coalesce("root", "text_id").alias("root"),
                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     names = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    classes = placed.join(names, "root").select("text_id", "class_id", "n_links")
-    return sketches.select("doc_id", "text_id").join(classes, "text_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = placed.join(names, "root").select("text_id", "root", "class_id", "n_links")
+    return sketches.select("doc_id", "text_key", "text_id").join(classes, "text_id", "left").select(
+        "doc_id", "text_key", F.coalesce("root", F.hex("text_key").cast("binary")).alias("class_key"),
+        F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+def ngram_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """Class and number of links of each document: doc_id, class_id, n_links.
+
+    Two documents are linked if the Jaccard similarity of their sets of
+    ``words``-word shingles (lower case, words of letters, digits and
+    underscores) is at least ``threshold``. Linked documents and those linked
+    through others form a class, named by its smallest doc_id. ``n_links``
+    counts all other documents linked to this one, copies included. A text with
+    fewer words is one shingle. Null texts and texts without any word have no
+    links and stand alone. Repeated rows are copies of each other. An empty
+    table gives an empty result. The chance to miss a pair is about 1e-5 at a
+    similarity of 0.8 from banding, plus ``tolerance`` from pruning.
+    """
+    return _classed(docs, words, threshold, tolerance).select("doc_id", "class_id", "n_links")
 
 
 def one_of_each_class(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with the row of the smallest doc_id of each class; copies of that row are dropped.
 
+    Different texts may share a doc_id: each class keeps a text of its own.
     Rows without a doc_id can't be told apart and all stay.
     """
-    kept = ngram_classes(docs, **settings).where("doc_id = class_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = _classed(docs, **settings).where("doc_id = class_id").groupBy("doc_id", "class_key").agg(F.min("text_key").alias("text_key"))
+    keyed = docs.where("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+    named = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
     return named.unionByName(docs.where("doc_id is null"))
 
 

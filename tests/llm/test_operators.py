@@ -116,6 +116,13 @@ def test_similar_documents_share_a_class(spark):
     assert ngram_join.ngram_classes(docs_of(spark, [])).count() == 0
 
 
+def test_different_texts_of_one_id_stay(spark):
+    one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(5, one, "en", "a"), (5, two, "en", "a"), (5, two, "en", "a"), (3, three, "en", "a"), (5, three, "en", "a"), (6, one, "en", "a")]
+    got = [(r.doc_id, r.text) for r in ngram_join.one_of_each_class(docs_of(spark, rows)).collect()]
+    assert sorted(got) == sorted([(5, one), (5, two), (3, three)])
+
+
 def test_large_buckets_are_joined_in_blocks(spark, monkeypatch):
     rows = [(i, f"{prose(1, 80)} {i} {i + 1}", "en", "a") for i in range(30)]
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 7)
