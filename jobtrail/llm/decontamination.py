@@ -180,9 +180,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
+    """``docs`` without those that hold a benchmark item.
+
+    Null and empty texts hold nothing and stay, as does everything if the
+    benchmark is empty. Other columns, of any name, are handed on.
+    """
     leaked = find_leaks(docs, benchmark).select(F.col("text_key").alias("leaked_key")).distinct()
-    return docs.join(leaked, F.xxhash64(docs["text"]) == F.col("leaked_key"), "left_anti")
+    rows = docs.select(F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    return rows.join(leaked, F.col("text_key") == F.col("leaked_key"), "left_anti").select("row.*")
 
 
 def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

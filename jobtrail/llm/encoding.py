@@ -51,13 +51,13 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     Ids of at most ``cached_words`` distinct words are kept, so memory is
-    bounded however many the corpus has. Strings of special tokens that occur
-    in a text are encoded as ordinary text.
+    bounded however many the corpus has. If ``plain``, strings of special tokens
+    that occur in a text are encoded as ordinary text, else as these tokens.
     """
 
-    def __init__(self, tokenizer_file: str, cached_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, cached_words: int = 600_000, plain: bool = True):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self._first = _Words(self.tokenizer, "", cached_words // 6)
         self._later = _Words(self.tokenizer, " ", cached_words)
         self._line_feed = self._first["\n"]

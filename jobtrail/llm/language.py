@@ -98,7 +98,8 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
             best, scores = [], []
             for text in part.column(0).to_pylist():
                 words = _LETTERS(text.lower()) if text and model.languages else []
-                if not words:
+                # signs such as ½ and ² count as parts of words, but are no letters
+                if not any(sign.isalpha() for word in words for sign in word):
                     best.append(UNKNOWN)
                     scores.append(0.0)
                     continue
@@ -135,9 +136,13 @@ def predict_language(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose language is recognised with a score of ``least`` or more."""
-    judged = predict_language(docs, model, tuple(docs.columns))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    """``docs`` whose language is recognised with a score of ``least`` or more.
+
+    Null texts and those without a letter go. Other columns, of any name, are
+    handed on.
+    """
+    judged = predict_language(docs.select("text", F.struct("*").alias("row")), model, ("row",))
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
 
 
 def run_language_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 1. Every text becomes its set of five-word shingles and a MinHash signature.
    Texts with equal sets are copies and go on as one text.
 2. Texts that agree in all values of some signature band share a bucket. Of
-   buckets with the same members one is kept.
+   buckets with the same members one is kept. One row of each text that is in a
+   bucket is read again for its shingles; other texts never move.
 3. Within a bucket, signatures are compared a few values at a time. A pair is
    dropped as soon as the posterior probability that its similarity reaches
    the threshold is below a tolerance. What remains is verified exactly on the
@@ -27,10 +28,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm.batches import runs
+from jobtrail.llm.bitset import bits_of, may_hold
 from jobtrail.llm.components import connected_components
 from jobtrail.llm.storage import saved
 
@@ -73,11 +76,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _texts_of(batches: Iterator[pa.RecordBatch], words: int, full: bool) -> Iterator[pa.RecordBatch]:
-    """Per row: digest of the shingle set, then band keys or, if ``full``, signature and shingles."""
+def _texts_of(batches: Iterator[pa.RecordBatch], words: int, wanted: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """Per row: digest of the shingle set and band keys or, for rows that may be ``wanted`` only, signature and shingles."""
     hashes = _WordHashes()
     band = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
+        if wanted is not None:
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch["row_key"].to_numpy().view(np.uint64))))
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             digests, counts, first, second = [], [], [], []
@@ -90,7 +95,7 @@ def _texts_of(batches: Iterator[pa.RecordBatch], words: int, full: bool) -> Iter
                     continue
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 values = signature(shingles)
-                if full:
+                if wanted is not None:
                     first.append(values.tobytes())
                     second.append(shingles.tobytes())
                 else:
@@ -98,7 +103,7 @@ def _texts_of(batches: Iterator[pa.RecordBatch], words: int, full: bool) -> Iter
                     for column in values.reshape(BANDS, ROWS).T:
                         key = (key ^ key >> np.uint64(31)) * _STEP + column
                     first.append(key.astype(np.int64))
-            if full:
+            if wanted is not None:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(digests, pa.binary()), pa.array(first, pa.binary()), pa.array(second, pa.binary())],
                     names=["text_id", "signature", "shingles"])
@@ -182,25 +187,26 @@ def _links_of(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: fl
 def _classed(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
     """As ``ngram_classes``, with the hash of each text and a key that tells classes of the same class_id apart."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    row_key = F.xxhash64("doc_id", "text_key")
     sketches = saved(rows.mapInArrow(
-        partial(_texts_of, words=words, full=False),
+        partial(_texts_of, words=words),
         "doc_id long, text_key long, text_id binary, n_shingles long, keys array<long>"), "sketches")
     texts = saved(sketches.where("text_id is not null").groupBy("text_id").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("text_key"),
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(row_key).alias("row_key"),
         F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "distinct-texts")
-    bands = texts.select("text_id", "copies", "text_key", "n_shingles", F.posexplode("keys").alias("band", "key"))
+    bands = texts.select("text_id", "copies", "row_key", "n_shingles", F.posexplode("keys").alias("band", "key"))
 
     members = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("text_id")), F.bit_xor(F.xxhash64("text_id", F.lit(1))))
     pieces = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
     buckets = (bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), members.alias("members"), pieces.alias("blocks"))
                .where("n > 1").groupBy("members").agg(F.min(F.struct("band", "key", "blocks")).alias("b")).select("b.*"))
     block = F.pmod(F.xxhash64("text_id", F.lit(2)), F.col("blocks"))
-    found = saved(bands.join(buckets, ["band", "key"]).select("band", "key", "text_id", "copies", "text_key", "blocks",
+    found = saved(bands.join(buckets, ["band", "key"]).select("band", "key", "text_id", "copies", "row_key", "blocks",
                                                                block.alias("block")), "buckets")
 
-    wanted = found.select("text_key").distinct()
-    contents = rows.select("text", "text_key").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    contents = contents.mapInArrow(partial(_texts_of, words=words, full=True), "text_id binary, signature binary, shingles binary")
+    wanted = docs.sparkSession.sparkContext.broadcast(bits_of(found, "row_key"))
+    contents = rows.select("text", row_key.alias("row_key")).mapInArrow(
+        partial(_texts_of, words=words, wanted=wanted), "text_id binary, signature binary, shingles binary").dropDuplicates(["text_id"])
     partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     work = (found.withColumn("partner", partner)
             .withColumn("left", F.least("block", "partner")).withColumn("right", F.greatest("block", "partner"))
@@ -222,6 +228,7 @@ def _classed(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance:
         "doc_id", "text_key", F.coalesce("root", F.hex("text_key").cast("binary")).alias("class_key"),
         F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
+
 def ngram_classes(docs: DataFrame, words: int = 5, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
     """Class and number of links of each document: doc_id, class_id, n_links.
 
@@ -242,11 +249,12 @@ def one_of_each_class(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with the row of the smallest doc_id of each class; copies of that row are dropped.
 
     Different texts may share a doc_id: each class keeps a text of its own.
-    Rows without a doc_id can't be told apart and all stay.
+    Rows without a doc_id can't be told apart and all stay. Other columns, of
+    any name, are handed on.
     """
     kept = _classed(docs, **settings).where("doc_id = class_id").groupBy("doc_id", "class_key").agg(F.min("text_key").alias("text_key"))
-    keyed = docs.where("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
-    named = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+    keyed = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    named = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
     return named.unionByName(docs.where("doc_id is null"))
 
 

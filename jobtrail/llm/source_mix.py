@@ -42,20 +42,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (rank % len(weights) + 1).cast("int"))
     totals = saved(totals.withColumn("weight", weight), "source-totals")
     cap = most * F.col("source_size")
-    full, share = 0, 0.0
+    full, share = 0, None
     while True:
         # a source reaches its cap at the current share per unit of weight
-        capped = F.col("weight") * share > cap if share else F.lit(False)
+        capped = F.col("weight") * share > cap if share is not None else F.lit(False)
         row = totals.agg(
             F.sum("source_size").alias("words"),
             F.coalesce(F.sum(F.when(capped, cap)), F.lit(0.0)).alias("used"),
             F.sum(F.when(~capped, F.col("weight"))).alias("weight"),
             F.count_if(capped).alias("full"),
         ).first()
-        if not row["weight"] or (share and row["full"] == full):
+        if not row["weight"] or (share is not None and row["full"] == full):
             break
         full, share = row["full"], (row["words"] - row["used"]) / row["weight"]
-    target = F.least(F.col("weight") * F.lit(share), cap).cast("double")
+    target = F.least(F.col("weight") * F.lit(share or 0.0), cap).cast("double")
     return totals.select("source", "source_size", "n_units", target.alias("target"))
 
 
@@ -147,14 +147,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
 
 
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with each row repeated as often as ``mix_sources`` takes it."""
+    """``docs`` with each row repeated as often as ``mix_sources`` takes it.
+
+    Rows without words are never taken. Other columns, of any name, are handed
+    on. An empty table, or one without words, gives an empty result.
+    """
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     copies = mix_sources(docs, **settings).select(
         F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("text_key").alias("mix_key"), "copies"
     ).where("copies > 0").distinct()
-    same = (docs["doc_id"].eqNullSafe(F.col("mix_id")) & docs["source"].eqNullSafe(F.col("mix_source"))
-            & (F.xxhash64(docs["text"]) == F.col("mix_key")))
-    matched = docs.join(copies, same).select(*[docs[c] for c in docs.columns], F.col("copies").alias("__copies"))
-    return matched.select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies"))).drop("col")
+    same = (F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
+            & (F.col("text_key") == F.col("mix_key")))
+    return rows.join(copies, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ File format: records stand one after another. Each is
 
     length    unsigned 64-bit, bytes of the payload
     checksum  unsigned 32-bit, masked CRC-32 of the eight length bytes
-    payload   id flag (64-bit, 1 if the document has an id), document id
-              (signed 64-bit), then the token ids (unsigned 32-bit)
+    payload   bytes per token id (32-bit), id flag (32-bit, 1 if the document
+              has an id), document id (signed 64-bit), then the token ids
     checksum  unsigned 32-bit, masked CRC-32 of the payload
 
-all little-endian. A checksum is masked by rotating it right by 15 bits and
+all little-endian. Token ids take two bytes where the vocabulary allows, else
+four. A checksum is masked by rotating it right by 15 bits and
 adding 0xA282EAD8, so that checksums of data that holds checksums stay useful.
 The index is a Parquet table with one row per record: its file, byte offset
 and token offset. Readers may take records in any order through it.
@@ -22,6 +23,7 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,8 +36,9 @@ from jobtrail.session import run_folder
 INDEX = "shard int, position long, file string, byte_offset long, byte_length long, token_offset long, n_tokens long"
 INDEX_NAMES = [c.split()[0] for c in INDEX.split(", ")]
 INDEX_TYPES = [{"int": pa.int32(), "long": pa.int64(), "string": pa.string()}[c.split()[1]] for c in INDEX.split(", ")]
+TASK_BYTES, MOST_TASKS = 16 << 20, 100_000  # records that one task reads
 _HEAD = struct.Struct("<QI")
-_IDS = struct.Struct("<qq")
+_IDS = struct.Struct("<IIq")
 _SUM = struct.Struct("<I")
 
 
@@ -44,28 +47,32 @@ def masked_checksum(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int | None, ids: bytes) -> bytes:
-    """One record holding a document's id and its token ids."""
-    payload = _IDS.pack(doc_id is not None, doc_id or 0) + ids
+def frame(doc_id: int | None, ids: bytes, width: int = 4) -> bytes:
+    """One record holding a document's id and its token ids, given as 32-bit integers and kept in ``width`` bytes each."""
+    if width != 4:
+        ids = np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+    payload = _IDS.pack(width, doc_id is not None, doc_id or 0) + ids
     length = len(payload).to_bytes(8, "little")
     return length + _SUM.pack(masked_checksum(length)) + payload + _SUM.pack(masked_checksum(payload))
 
 
 def unframe(record: bytes) -> tuple[int | None, bytes]:
-    """Document id and token ids of one record; damaged records are an error."""
+    """Document id and token ids (32-bit) of one record; damaged records are an error."""
     length, check = _HEAD.unpack_from(record)
     if masked_checksum(record[:8]) != check or length + 16 != len(record):
         raise ValueError("damaged record length")
     payload = record[12:-4]
     if masked_checksum(payload) != _SUM.unpack(record[-4:])[0]:
         raise ValueError("damaged record payload")
-    has_id, doc_id = _IDS.unpack_from(payload)
-    return (doc_id if has_id else None), payload[_IDS.size:]
+    width, has_id, doc_id = _IDS.unpack_from(payload)
+    ids = payload[_IDS.size:]
+    return (doc_id if has_id else None), ids if width == 4 else np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one partition's documents to a file of its own and list its records."""
-    encoder = TextEncoder(tokenizer_file)
+    encoder = TextEncoder(tokenizer_file, plain=False)
+    width = 2 if max(*encoder.tokenizer.get_vocab().values(), end_id) < 1 << 16 else 4
     end = _SUM.pack(end_id)
     shard, out, target = TaskContext.get().partitionId(), None, ""
     position = byte_offset = token_offset = 0
@@ -80,7 +87,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file:
                     fs.create_dir(path.rpartition("/")[0], recursive=True)
                     out = fs.open_output_stream(path, compression=None)
                 ids = encoder.encode(text) + end
-                record = frame(doc_id, ids)
+                record = frame(doc_id, ids, width)
                 out.write(record)
                 entries.append((shard, position, target, byte_offset, len(record), token_offset, len(ids) // 4))
                 position, byte_offset, token_offset = position + 1, byte_offset + len(record), token_offset + len(ids) // 4
@@ -143,6 +150,10 @@ def read_token_records(index: DataFrame) -> DataFrame:
     listed = index.join(F.broadcast(starts), "shard").select(
         "file", "byte_offset", "byte_length", "n_tokens", (F.col("shard_start") + F.col("token_offset")).alias("start"))
 
+    # the index says little about the size of the records, so tasks are cut by their bytes
+    total = index.agg(F.sum("byte_length")).first()[0] or 0
+    tasks = min(-(-total // TASK_BYTES), MOST_TASKS) or 1
+    listed = listed.repartitionByRange(tasks, "start").sortWithinPartitions("start")
     return listed.mapInArrow(_read_listed, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -25,6 +25,7 @@ from jobtrail.session import run_folder
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 18
+MOST_TASKS = 100_000
 RECORD = ("record_id string, record_type string, refers_to string, uri string, payload_digest string, "
           "payload_length long, payload binary")
 
@@ -192,7 +193,10 @@ def read_warc(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
     starts = archives.where("bytes > 0").select("file", "bytes", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
     ranges = starts.select("file", "start", F.least("bytes", F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition("file", "start").mapInArrow(_read_ranges, RECORD)
+    # the list of ranges is short, so Spark would merge it into one task if the number of tasks were left open
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = min(-(-total // range_bytes), MOST_TASKS) or 1
+    return ranges.repartitionByRange(tasks, "file", "start").mapInArrow(_read_ranges, RECORD)
 
 
 def run_warc(spark: SparkSession, tables_dir: str) -> DataFrame:
