@@ -1,7 +1,7 @@
 """Phrases whose words belong together, from counts of all phrases in a corpus.
 
-Tasks count phrases in a HAT-trie: the first words of phrases are nodes, and
-what follows lies in hash containers; a container that grows too large bursts
+Tasks count phrases in a HAT-trie: the first words of phrases are its nodes, and
+what follows them lies in hash containers; a container that grows too large bursts
 into nodes for the second words with containers of their own. When the trie is
 full, its largest subtrees leave it whole as runs sorted by phrase, and Spark
 adds up the runs, each phrase in the partition of its own words, so that
@@ -15,9 +15,10 @@ counted too and dropped afterwards.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from jobtrail.llm.bitset import bits_of, may_hold
 from jobtrail.llm.storage import saved
 
-LONGEST = 4  # words of a phrase
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_PIECES = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 _ID_BITS = 21
@@ -41,8 +41,8 @@ _TURN = np.uint64(23)
 class PhraseTrie:
     """Counts of phrases of word ids: first word, then the packed ids of up to three more."""
 
-    def __init__(self, burst: int = 4096, most: int = 1_000_000):
-        self.burst, self.most, self.size = burst, most, 0
+    def __init__(self, burst: int = 4096):
+        self.burst, self.size = burst, 0
         self.containers: dict[int, dict] = {}
         self.nodes: dict[int, dict[int, dict]] = {}  # first words whose container burst
 
@@ -83,24 +83,22 @@ class PhraseTrie:
         return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (firsts, rests, counts))
 
 
-class _Vocabulary(dict):
-    """Ids of words; 0 ends a piece, -1 is no word. Keeps a hash of each word and whether it may be frequent."""
+class _FrequentWords(dict):
+    """Ids from 1 on of words that may be frequent. All others, and the ends of pieces, are 0, as no phrase goes across them."""
 
-    def __init__(self, frequent: np.ndarray | None):
-        super().__init__({b"\n": 0, b"": -1})
-        self.words, self.hashes, self.frequent, self.may_be = [b""], [0], frequent, np.zeros(1, bool)
+    def __init__(self, frequent: np.ndarray):
+        super().__init__()
+        self.frequent, self.words, self.hashes = frequent, [b""], np.zeros(1, np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self.words)
-        self.words.append(word)
-        self.hashes.append(xxhash.xxh64_intdigest(word, 42))
-        return n
-
-    def coded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words and their hashes."""
-        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        ids = ids[ids >= 0]
-        return ids, np.array(self.hashes, np.uint64)[ids]
+    def coded(self, words: list[bytes]) -> np.ndarray:
+        new = [word for word in set(words) if word not in self]
+        hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in new], np.uint64)
+        kept = np.flatnonzero(may_hold(self.frequent, hashes)).tolist()
+        self.hashes = np.concatenate([self.hashes, hashes[kept]])
+        for k in kept:
+            self[new[k]] = len(self.words)
+            self.words.append(new[k])
+        return np.fromiter(map(self.get, words, repeat(0)), np.int64, len(words))
 
 
 def _together(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -114,94 +112,131 @@ def _pair_hash(words: Column) -> Column:
     return F.xxhash64(words[0]).bitwiseXOR(F.shiftleft(second, turn).bitwiseOR(F.shiftrightunsigned(second, 64 - turn)))
 
 
-def _windows(ids: np.ndarray, hashes: np.ndarray, shortest: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """First word and packed rest of the longest phrase to count from each word on."""
-    if shortest == 1:
-        return ids[ids > 0], np.zeros((ids > 0).sum(), np.int64)
+def _windows(ids: np.ndarray, hashes: np.ndarray, frequent_pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """First word and packed rest of the phrase to count from each word on: a pair, or the longest with frequent pairs only."""
     goes_on = (ids[:-1] > 0) & (ids[1:] > 0)
-    if shortest == 2:
-        known = may_hold(frequent, hashes)
-        goes_on &= known[:-1] & known[1:]
+    if frequent_pairs is None:
         return ids[:-1][goes_on], ids[1:][goes_on] << 2 * _ID_BITS
-    goes_on[goes_on] = may_hold(frequent, _together(hashes[:-1][goes_on], hashes[1:][goes_on]))
+    at = np.flatnonzero(goes_on)
+    goes_on[at] = may_hold(frequent_pairs, _together(hashes[ids[at]], hashes[ids[at + 1]]))
     at = np.flatnonzero(goes_on[:-1] & goes_on[1:])
     fourth = np.append(ids, 0)[at + 3] * np.append(goes_on, False)[at + 2]
     return ids[at], ids[at + 1] << 2 * _ID_BITS | ids[at + 2] << _ID_BITS | fourth
 
 
-def _run(lang: str, words: list[bytes], part: tuple[np.ndarray, np.ndarray, np.ndarray], shortest: int) -> Iterator[pa.RecordBatch]:
-    """Part of a trie as rows sorted by phrase: each node of at least ``shortest`` words with its count."""
+def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counted phrases of a language as rows in the order of the phrases."""
+    rows = pa.table({"phrase": phrases.cast(pa.string()), "n": pa.array(counts, pa.int64())}).sort_by("phrase")
+    for batch in rows.to_batches(50_000):
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(batch)), batch["phrase"], batch["n"]], names=["lang", "phrase", "n"])
+
+
+def _phrases_of(words: list[bytes], part: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """Phrases and counts of all nodes of two words, or else of three and four, in a part of a trie."""
     firsts, rests, counts = part
-    if shortest == 3:
+    third = rests >> _ID_BITS & _ID
+    if third.any():
         # a node's count holds those of the longer phrases below it
         whole = (rests & _ID) > 0
         order = np.lexsort((rests, firsts))
         heads, keys = firsts[order], rests[order] & ~_ID
-        new = np.ones(len(order), bool)
-        new[1:] = (heads[1:] != heads[:-1]) | (keys[1:] != keys[:-1])
-        at = np.flatnonzero(new)
-        sums = np.add.reduceat(counts[order], at) if len(at) else counts[:0]
+        at = np.flatnonzero(np.append(True, (heads[1:] != heads[:-1]) | (keys[1:] != keys[:-1])))
+        sums = np.add.reduceat(counts[order], at)
         firsts, rests, counts = (np.concatenate(x) for x in ((firsts[whole], heads[at]), (rests[whole], keys[at]), (counts[whole], sums)))
-    texts = pa.array(words, pa.binary()).cast(pa.string())
+    texts = pa.array(words, pa.binary())
     ids = [firsts, *(rests >> shift & _ID for shift in (2 * _ID_BITS, _ID_BITS, 0))]
-    columns = [texts.take(pa.array(x)) if k == 0 else pc.if_else(pa.array(x > 0), texts.take(pa.array(x)), None)
-               for k, x in enumerate(ids[:1 if shortest == 1 else 2 if shortest == 2 else 4])]
-    phrases = pc.binary_join_element_wise(*columns, " ", null_handling="skip")
-    rows = pa.table({"phrase": phrases, "n": pa.array(counts)}).sort_by("phrase")
-    for batch in rows.to_batches(50_000):
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(batch)), batch["phrase"], batch["n"]], names=["lang", "phrase", "n"])
+    columns = [pc.if_else(pa.array(x > 0), texts.take(pa.array(x)), None) for x in ids]
+    return pc.binary_join_element_wise(*columns, b" ", null_handling="skip"), counts
 
 
-def _count(batches: Iterator[pa.RecordBatch], shortest: int, frequent: Broadcast | None, most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of the phrases in a partition; the empty phrase counts all words."""
-    bits = frequent.value if frequent else None
-    known: dict[str, tuple[_Vocabulary, PhraseTrie]] = {}
+def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Words of about a million characters at a time; a line feed stands between pieces."""
+    def split(texts: list[str]) -> list[bytes]:
+        pieces = "\n".join(texts).encode().lower().translate(_TO_PIECES)
+        return [word for word in pieces.replace(b"\n", b" \n ").split(b" ") if word]
+
     for batch in batches:
-        groups = defaultdict(list)
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            groups[lang].append(text)
-        for lang, texts in groups.items():
-            if lang not in known:
-                known[lang] = _Vocabulary(bits), PhraseTrie(most=most)
-            vocabulary, trie = known[lang]
-            pieces = "\n".join(texts).encode().lower().translate(_TO_PIECES)
-            ids, hashes = vocabulary.coded(pieces.replace(b"\n", b" \n ").split(b" "))
-            firsts, rests = _windows(ids, hashes, shortest, bits)
-            for at in range(0, len(firsts), 100_000):
-                trie.add(firsts[at:at + 100_000].tolist(), rests[at:at + 100_000].tolist())
-                if trie.size > most:
-                    yield from _run(lang, vocabulary.words, trie.taken_out(most // 2), shortest)
-            if shortest == 1 and len(firsts):
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([len(firsts)])], names=["lang", "phrase", "n"])
-        # all tries and vocabularies together stay bounded, however many languages or words there are
-        if sum(max(t.size, len(v.words)) for v, t in known.values()) > 2 * most or any(len(v.words) > _ID // 2 for v, _ in known.values()):
+        held = defaultdict(list)
+        size = 0
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held[lang.as_py()].append(text.as_py())
+            size += len(text.as_buffer())
+            if size > 1_000_000:
+                yield from ((lang, split(texts)) for lang, texts in held.items())
+                held.clear()
+                size = 0
+        yield from ((lang, split(texts)) for lang, texts in held.items())
+
+
+def _count_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of the single words in a partition; the empty phrase counts all words."""
+    counts: dict[str, Counter] = defaultdict(Counter)
+    totals = Counter()
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            yield from _run(lang, pa.array(found.keys(), pa.binary()), np.fromiter(found.values(), np.int64, len(found)))
+        counts.clear()
+
+    for lang, words in _words_by_language(batches):
+        counts[lang].update(words)
+        totals[lang] += len(words) - counts[lang].pop(b"\n", 0)
+        if sum(map(len, counts.values())) > most:
+            yield from runs()
+    yield from runs()
+    for lang, n in totals.items():
+        yield from _run(lang, pa.array([b""]), np.array([n]))
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast | None, most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of pairs of frequent words or, where frequent ``pairs`` are given, of phrases of three and four words."""
+    known: dict[str, tuple[_FrequentWords, PhraseTrie]] = {}
+    for lang, found in _words_by_language(batches):
+        if lang not in known:
+            known[lang] = _FrequentWords(words.value), PhraseTrie()
+        vocabulary, trie = known[lang]
+        ids = vocabulary.coded(found)
+        firsts, rests = _windows(ids, vocabulary.hashes, pairs.value if pairs else None)
+        trie.add(firsts.tolist(), rests.tolist())
+        if sum(t.size for _, t in known.values()) > most:
             for lang, (vocabulary, trie) in known.items():
-                yield from _run(lang, vocabulary.words, trie.taken_out(0), shortest)
-            known.clear()
+                part = trie.taken_out(trie.size // 2)
+                if len(part[0]):
+                    yield from _run(lang, *_phrases_of(vocabulary.words, part))
+        if sum(len(v) for v, _ in known.values()) > _ID // 2:
+            # word ids are used up
+            yield from _all_of(known)
+    yield from _all_of(known)
+
+
+def _all_of(known: dict[str, tuple[_FrequentWords, PhraseTrie]]) -> Iterator[pa.RecordBatch]:
     for lang, (vocabulary, trie) in known.items():
-        yield from _run(lang, vocabulary.words, trie.taken_out(0), shortest)
+        if trie.size:
+            yield from _run(lang, *_phrases_of(vocabulary.words, trie.taken_out(0)))
+    known.clear()
 
 
-def frequent_phrases(docs: DataFrame, fewest: int = 30, most_in_memory: int = 1_000_000) -> DataFrame:
+def frequent_phrases(docs: DataFrame, fewest: int = 30, most_in_memory: int = 500_000) -> DataFrame:
     """All phrases of up to four words that occur ``fewest`` times in texts of one language: lang, phrase, n.
 
     The empty phrase stands for all words of a language, however few. See
     ``collocations`` for words and odd input.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
-    found, frequent = [], None
-    for shortest in (1, 2, 3):
-        count = partial(_count, shortest=shortest, frequent=frequent, most=most_in_memory)
-        runs = rows.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
-        counted = saved(runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= fewest) | (F.col("phrase") == "")),
-                        f"phrases-from-{shortest}")
-        found.append(counted)
-        if shortest < 3:
-            words = F.split("phrase", " ")
-            key = F.xxhash64("phrase") if shortest == 1 else _pair_hash(words)
-            frequent = spark.sparkContext.broadcast(bits_of(counted.where("phrase != ''").select(key.alias("key")), "key"))
-    return found[0].unionByName(found[1]).unionByName(found[2])
+
+    def merged(count: Callable, name: str) -> DataFrame:
+        runs = rows.mapInArrow(partial(count, most=most_in_memory), "lang string, phrase string, n long").repartition("lang", "phrase")
+        return saved(runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= fewest) | (F.col("phrase") == "")), name)
+
+    def known(phrases: DataFrame, key: Column) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(bits_of(phrases.where("phrase != ''").select(key.alias("key")), "key"))
+
+    words = merged(_count_words, "phrase-words")
+    known_words = known(words, F.xxhash64("phrase"))
+    pairs = merged(partial(_count_phrases, words=known_words, pairs=None), "phrase-pairs")
+    known_pairs = known(pairs, _pair_hash(F.split("phrase", " ")))
+    longer = merged(partial(_count_phrases, words=known_words, pairs=known_pairs), "phrase-longer")
+    return words.unionByName(pairs).unionByName(longer)
 
 
 def _words_of(phrase: Column, start: Column | int, length: Column | int) -> Column:

@@ -157,12 +157,13 @@ def simhash_components(docs: DataFrame, words: int = 4, most_bits: int = MOST_BI
     prints = saved(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
 
     keyed = saved(prints.select("print").mapInArrow(_keys_of_prints, "key long, print long"), "fingerprint-keys")
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    # only keys of very many fingerprints are looked up, so the rows of all others move once
+    large = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK).select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
     # a block meets every other one; both are then compared whole
-    partner = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+    partner = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: k != F.col("block")))
-    work = (keyed.join(shared, "key").withColumn("block", block).withColumn("partner", F.explode(partner))
+    work = (keyed.join(large, "key", "left").withColumn("block", block).withColumn("partner", F.explode(partner))
             .select(F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner")).alias("work"), "print")
             .repartition("work").sortWithinPartitions("work"))
     links = saved(work.mapInArrow(partial(_links_of, most_bits=most_bits), "print long, other long"), "fingerprint-links")
