@@ -128,18 +128,48 @@ def job_history(job_lines: DataFrame) -> DataFrame:
     updated_at. The window runs over versions of one job only, a handful of
     rows, after the same map-side reduction as ``latest_versions``.
     """
-    cand = job_candidates(job_lines)
-    versions = cand.groupBy("job_id", "updated_at").agg(F.max("value").alias("value"))
-    w = Window.partitionBy("job_id").orderBy("updated_at")
-    f = fields_of(F.col("value"))
-    return versions.select(
-        "job_id",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        F.lead("updated_at").over(w).isNull().alias("is_current"),
-        _region_or_null(field(f, 2)).alias("region_id"),
-        field(f, 1).alias("title"),
-    )
+    versions = job_candidates(job_lines).groupBy("job_id", F.col("updated_at").alias("valid_from")).agg(F.max("value").alias("line"))
+    return _intervals(versions).select(*HISTORY_COLUMNS)
+
+
+HISTORY_COLUMNS = ["job_id", "valid_from", "valid_to", "is_current", "region_id", "title"]
+
+
+def merge_job_history(spark: SparkSession, dump: DataFrame, table: str) -> DataFrame:
+    """Merge a job dump into the version history kept under ``table`` and return the history.
+
+    New versions close the interval that is open at their time. Versions and
+    jobs that the dump lacks stay as they are; of two lines for the same job and
+    time the greater text counts. Only the intervals of jobs in the dump are
+    worked out again. The table is a series of Parquet versions as in
+    ``merge_current_jobs``; a dump without news adds none, so merging it again
+    changes nothing.
+    """
+    incoming = job_candidates(dump).groupBy("job_id", F.col("updated_at").alias("valid_from")).agg(F.max("value").alias("line"))
+    stored = read_latest_version(spark, table)
+    if stored is None:
+        merged = _intervals(incoming)
+    else:
+        held = stored.select("job_id", "valid_from", F.col("line").alias("held"))
+        news = incoming.join(held, ["job_id", "valid_from"], "left").where(F.col("held").isNull() | (F.col("line") > F.col("held"))).drop("held")
+        if news.isEmpty():
+            return stored.select(*HISTORY_COLUMNS)
+        changed = news.select("job_id").distinct()
+        known = stored.join(changed, "job_id", "left_semi").select("job_id", "valid_from", "line")
+        versions = known.unionByName(news).groupBy("job_id", "valid_from").agg(F.max("line").alias("line"))
+        merged = stored.join(changed, "job_id", "left_anti").unionByName(_intervals(versions))
+    version = _next_version(spark, table)
+    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
+    return spark.read.parquet(f"{table}/v={version}").select(*HISTORY_COLUMNS)
+
+
+def _intervals(versions: DataFrame) -> DataFrame:
+    """Validity intervals of job versions (job_id, valid_from, line); the last one of each job is open."""
+    following = F.lead("valid_from").over(Window.partitionBy("job_id").orderBy("valid_from"))
+    fields = fields_of(F.col("line"))
+    return versions.withColumn("valid_to", following).select(
+        "job_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        _region_or_null(field(fields, 2)).alias("region_id"), field(fields, 1).alias("title"), "line")
 
 
 def job_version_churn(job_lines: DataFrame) -> DataFrame:
