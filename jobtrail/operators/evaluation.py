@@ -9,7 +9,7 @@ ranges, then across ranges), so no single task ever sorts the whole input.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrail.operators.records import label_flags
@@ -81,6 +81,12 @@ def threshold_report(
     return precision_recall(threshold_confusion(df, score, label, thresholds, label_mode))
 
 
+def log_loss(margin: Column, label: Column) -> Column:
+    """-ln of the probability that a logistic model of this ``margin`` gives to a label of 0 or 1."""
+    toward = margin * (2 * label - 1)
+    return F.greatest(-toward, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+
+
 def score_class_counts(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     """Positives and negatives per distinct non-NaN score (exact labels 1 and 0)."""
     pos, neg = label_flags(F.col(label), "exact")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions.text import field, field_count, fields_of, is_numeric_text, numeric_value, raw_field
-from jobtrail.operators.evaluation import class_counts
+from jobtrail.operators.evaluation import class_counts, cumulative_counts
 from jobtrail.operators.records import not_numeric_count
+from jobtrail.session import shared_root
 from jobtrail.sources.tables import Tables
 
 FEATURES = [f"feature{i}" for i in range(1, 10)]
@@ -121,6 +122,26 @@ def feature_label_correlation(train: DataFrame) -> DataFrame:
     )
 
 
+def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """How far each feature's distribution differs between two tables: feature, train_values, test_values, ks.
+
+    ``ks`` is the largest difference between the shares of values at or below
+    any number; NULL if a table has no values. NaN values are left out. Both
+    tables are read once, into counts per distinct value.
+    """
+    shared_root(train.sparkSession)
+    cells = _feature_cells(train, "train").unionByName(_feature_cells(test, "test")).where(~F.isnan("x"))
+    is_train = F.col("source") == "train"
+    counts = cells.groupBy("feature", F.col("x").alias("score")).agg(F.count_if(is_train).alias("pos"), F.count_if(~is_train).alias("neg")).checkpoint()
+    found = []
+    for name in FEATURES:
+        sums = cumulative_counts(counts.where(F.col("feature") == name).select("score", "pos", "neg"))
+        gap = F.abs(F.try_divide("cum_pos", "P") - F.try_divide("cum_neg", "N"))
+        row = sums.agg(F.max("P"), F.max("N"), F.max(gap)).first()
+        found.append((name, row[0] or 0, row[1] or 0, row[2]))
+    return train.sparkSession.createDataFrame(found, "feature string, train_values bigint, test_values bigint, ks double")
+
+
 def approx_feature_quantiles(
     train: DataFrame, quantiles: tuple[float, ...] = (0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
@@ -176,6 +197,11 @@ def conflicting_training_uids(train: DataFrame) -> DataFrame:
     return per_uid.where(F.col("versions") >= 2).withColumn("conflicting", F.col("labels") > 1)
 
 
+def run_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return feature_drift(t.train_lines(), t.test_lines())
+
+
 def run_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class totals of the training and the test examples under both label rules."""
     tables = Tables(spark, tables_dir)

@@ -174,6 +174,11 @@ def fixed_layout(df: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
     return df.repartition(df.count() // rows_per_partition + 1, order).sortWithinPartitions(order, *df.columns)
 
 
+def boosted_stages(features: list[str], missing: float, trees: GBTRegressor) -> list:
+    """Pipeline stages that fit ``trees`` to features in which ``missing`` means missing."""
+    return [encode_missing(features, missing), assemble_features(encoded_columns(features)), trees]
+
+
 def fit_boosted_trees(train: DataFrame, rounds: int = 50, seed: int = 123, train_ratio: float = 0.9,
                       features: list[str] = FEATURES, missing: float = 0.0, **settings) -> PipelineModel:
     """Fit the boosted-tree pipeline on the training rows outside the seeded holdout.
@@ -182,9 +187,7 @@ def fit_boosted_trees(train: DataFrame, rounds: int = 50, seed: int = 123, train
     missing, and ``settings`` are those of ``boosted_trees``.
     """
     fit_part = fixed_layout(train.where(~holdout_flag(seed, train_ratio, features)).select("label", *features))
-    stages = [encode_missing(features, missing), assemble_features(encoded_columns(features)),
-              boosted_trees(rounds, seed=seed, **settings)]
-    return fit_pipeline(fit_part, stages)
+    return fit_pipeline(fit_part, boosted_stages(features, missing, boosted_trees(rounds, seed=seed, **settings)))
 
 
 def score_boosted(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -297,13 +300,17 @@ def score_with_saved_model(spark: SparkSession, model_path: str, test_lines: Dat
     return written
 
 
-def boosted_trees_job(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
+def boosted_trees_job(spark: SparkSession, train: str, test: str, out: str, seed: int = 123, train_ratio: float = 0.9,
+                      **settings) -> DataFrame:
     """Train the boosted trees, write scores as CSV, report, record held-out
-    error per round, save the model. Returns the written scores."""
+    error per round, save the model. Returns the written scores.
+
+    ``settings`` are those of ``fit_boosted_trees``: rounds, depth, step, row
+    and feature sampling, and the value that means missing."""
     t = training_tables(spark, train, test)
     with parsed_training(t) as train:
-        model = fit_boosted_trees(train)
-        rounds = holdout_rmse(model, train)
+        model = fit_boosted_trees(train, seed=seed, train_ratio=train_ratio, **settings)
+        rounds = holdout_rmse(model, train, seed, train_ratio)
     save_model(model, f"{out}/target/model/gbtModel")
     scores = score_boosted(model, example_rows(t.test_lines()))
     scores.write.mode("overwrite").parquet(f"{out}/target/scores")

@@ -79,3 +79,15 @@ def test_feature_profile_brute_force(spark, data_root, which):
         assert p.infinities == sum(abs(v) == math.inf for v in vals)
         assert p.min == min(fin) and p.max == max(fin)
         assert abs(p.mean - sum(fin) / len(fin)) <= 1e-9 * max(1.0, abs(p.mean))
+
+
+def test_feature_drift_is_the_largest_gap_of_shares(spark):
+    def lines(values):
+        return spark.createDataFrame([("\t".join(["u", "1", *[str(v)] * 8, "nan"]), "f") for v in values], "value string, file_name string")
+
+    old, new = [1, 2, 2, 5, "inf", "nan"], [2, 3, "-inf", "x"]
+    got = {r.feature: tuple(r)[1:] for r in L.feature_drift(lines(old), lines(new)).collect()}
+    a, b = [1, 2, 2, 5, math.inf], [2, 3, -math.inf, 0]
+    gap = max(abs(sum(x <= v for x in a) / 5 - sum(x <= v for x in b) / 4) for v in a + b)
+    assert got["feature1"] == (5, 4, pytest.approx(gap)) and got["feature9"] == (0, 0, None) and len(got) == 9
+    assert {r.ks for r in L.feature_drift(lines(old), lines(old)).collect()} == {0.0, None}
