@@ -8,9 +8,9 @@ adds up the runs, each phrase in the partition of its own words, so that
 frequent first words load no single task.
 
 A phrase can't be more frequent than its parts. Words are counted first, then
-pairs of frequent words, then longer phrases in which every pair is frequent. What is
-frequent is handed on as a bit set of fixed size; its rare wrong hits are
-counted too and dropped afterwards.
+pairs of frequent words by their hashes alone, then phrases in which every pair
+may be frequent. What is frequent is handed on as a bit set of fixed size; wrong
+hits are counted with the phrases and dropped afterwards.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from jobtrail.llm.storage import saved
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_PIECES = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
+PAIR_BITS = 40  # of a pair's hash, by which pairs are counted
 _ID_BITS = 21
 _ID = 2**_ID_BITS - 1
 _TURN = np.uint64(23)
@@ -102,26 +103,20 @@ class _FrequentWords(dict):
 
 
 def _together(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hash of two neighbouring words from theirs, as ``_pair_hash`` of a column."""
+    """Hash of two neighbouring words from theirs."""
     return first ^ (second << _TURN | second >> np.uint64(64) - _TURN)
 
 
-def _pair_hash(words: Column) -> Column:
-    second = F.xxhash64(words[1])
-    turn = int(_TURN)
-    return F.xxhash64(words[0]).bitwiseXOR(F.shiftleft(second, turn).bitwiseOR(F.shiftrightunsigned(second, 64 - turn)))
-
-
-def _windows(ids: np.ndarray, hashes: np.ndarray, frequent_pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """First word and packed rest of the phrase to count from each word on: a pair, or the longest with frequent pairs only."""
-    goes_on = (ids[:-1] > 0) & (ids[1:] > 0)
-    if frequent_pairs is None:
-        return ids[:-1][goes_on], ids[1:][goes_on] << 2 * _ID_BITS
-    at = np.flatnonzero(goes_on)
+def _windows(ids: np.ndarray, hashes: np.ndarray, frequent_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each word on the longest phrase with frequent pairs only: its first word and the packed rest."""
+    goes_on = np.zeros(len(ids) + 3, bool)
+    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
     goes_on[at] = may_hold(frequent_pairs, _together(hashes[ids[at]], hashes[ids[at + 1]]))
-    at = np.flatnonzero(goes_on[:-1] & goes_on[1:])
-    fourth = np.append(ids, 0)[at + 3] * np.append(goes_on, False)[at + 2]
-    return ids[at], ids[at + 1] << 2 * _ID_BITS | ids[at + 2] << _ID_BITS | fourth
+    at = np.flatnonzero(goes_on)
+    after = np.concatenate([ids, np.zeros(3, np.int64)])
+    third = after[at + 2] * goes_on[at + 1]
+    fourth = after[at + 3] * (goes_on[at + 1] & goes_on[at + 2])
+    return ids[at], after[at + 1] << 2 * _ID_BITS | third << _ID_BITS | fourth
 
 
 def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -132,17 +127,17 @@ def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.Record
 
 
 def _phrases_of(words: list[bytes], part: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[pa.Array, np.ndarray]:
-    """Phrases and counts of all nodes of two words, or else of three and four, in a part of a trie."""
-    firsts, rests, counts = part
-    third = rests >> _ID_BITS & _ID
-    if third.any():
-        # a node's count holds those of the longer phrases below it
-        whole = (rests & _ID) > 0
-        order = np.lexsort((rests, firsts))
-        heads, keys = firsts[order], rests[order] & ~_ID
-        at = np.flatnonzero(np.append(True, (heads[1:] != heads[:-1]) | (keys[1:] != keys[:-1])))
-        sums = np.add.reduceat(counts[order], at)
-        firsts, rests, counts = (np.concatenate(x) for x in ((firsts[whole], heads[at]), (rests[whole], keys[at]), (counts[whole], sums)))
+    """All phrases of two to four words in a part of a trie; a node's count holds those of the longer phrases below it."""
+    order = np.lexsort((part[1], part[0]))
+    firsts, rests, counts = (column[order] for column in part)
+    found = []
+    for shift in (0, _ID_BITS, 2 * _ID_BITS):
+        there = (rests >> shift & _ID) > 0
+        heads, keys = firsts[there], rests[there] >> shift << shift
+        if len(heads):
+            at = np.flatnonzero(np.append(True, (heads[1:] != heads[:-1]) | (keys[1:] != keys[:-1])))
+            found.append((heads[at], keys[at], np.add.reduceat(counts[there], at)))
+    firsts, rests, counts = (np.concatenate(column) for column in zip(*found))
     texts = pa.array(words, pa.binary())
     ids = [firsts, *(rests >> shift & _ID for shift in (2 * _ID_BITS, _ID_BITS, 0))]
     columns = [pc.if_else(pa.array(x > 0), texts.take(pa.array(x)), None) for x in ids]
@@ -188,21 +183,45 @@ def _count_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
         yield from _run(lang, pa.array([b""]), np.array([n]))
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast | None, most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of pairs of frequent words or, where frequent ``pairs`` are given, of phrases of three and four words."""
+def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of pairs of frequent words, each as the first bits of its hash."""
+    known: dict[str, _FrequentWords] = {}
+    held, size = [], 0
+
+    def run() -> pa.RecordBatch:
+        places, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), pa.array(n)], names=["place", "n"])
+
+    for lang, found in _words_by_language(batches):
+        vocabulary = known.setdefault(lang, _FrequentWords(words.value))
+        ids = vocabulary.coded(found)
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        held.append(_together(vocabulary.hashes[ids[at]], vocabulary.hashes[ids[at + 1]]) >> np.uint64(64 - PAIR_BITS))
+        size += len(at)
+        if size > 8 * most:
+            yield run()
+            held, size = [], 0
+        if sum(map(len, known.values())) > _ID // 2:
+            known.clear()
+    if size:
+        yield run()
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of phrases of two to four words in which every pair is frequent."""
     known: dict[str, tuple[_FrequentWords, PhraseTrie]] = {}
     for lang, found in _words_by_language(batches):
         if lang not in known:
             known[lang] = _FrequentWords(words.value), PhraseTrie()
         vocabulary, trie = known[lang]
         ids = vocabulary.coded(found)
-        firsts, rests = _windows(ids, vocabulary.hashes, pairs.value if pairs else None)
+        firsts, rests = _windows(ids, vocabulary.hashes, pairs.value)
         trie.add(firsts.tolist(), rests.tolist())
         if sum(t.size for _, t in known.values()) > most:
-            for lang, (vocabulary, trie) in known.items():
+            for name, (vocabulary, trie) in known.items():
                 part = trie.taken_out(trie.size // 2)
                 if len(part[0]):
-                    yield from _run(lang, *_phrases_of(vocabulary.words, part))
+                    yield from _run(name, *_phrases_of(vocabulary.words, part))
         if sum(len(v) for v, _ in known.values()) > _ID // 2:
             # word ids are used up
             yield from _all_of(known)
@@ -228,15 +247,13 @@ def frequent_phrases(docs: DataFrame, fewest: int = 30, most_in_memory: int = 50
         runs = rows.mapInArrow(partial(count, most=most_in_memory), "lang string, phrase string, n long").repartition("lang", "phrase")
         return saved(runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= fewest) | (F.col("phrase") == "")), name)
 
-    def known(phrases: DataFrame, key: Column) -> Broadcast:
-        return docs.sparkSession.sparkContext.broadcast(bits_of(phrases.where("phrase != ''").select(key.alias("key")), "key"))
-
     words = merged(_count_words, "phrase-words")
-    known_words = known(words, F.xxhash64("phrase"))
-    pairs = merged(partial(_count_phrases, words=known_words, pairs=None), "phrase-pairs")
-    known_pairs = known(pairs, _pair_hash(F.split("phrase", " ")))
-    longer = merged(partial(_count_phrases, words=known_words, pairs=known_pairs), "phrase-longer")
-    return words.unionByName(pairs).unionByName(longer)
+    share = docs.sparkSession.sparkContext.broadcast
+    known_words = share(bits_of(words.where("phrase != ''").select(F.xxhash64("phrase").alias("key")), "key"))
+    pairs = rows.mapInArrow(partial(_count_pairs, words=known_words, most=most_in_memory), "place long, n long").repartition("place")
+    frequent = pairs.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
+    known_pairs = share(bits_of(frequent.select(F.shiftleft("place", 64 - PAIR_BITS).alias("key")), "key"))
+    return words.unionByName(merged(partial(_count_phrases, words=known_words, pairs=known_pairs), "phrases"))
 
 
 def _words_of(phrase: Column, start: Column | int, length: Column | int) -> Column:

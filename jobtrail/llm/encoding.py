@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -47,6 +48,12 @@ class _Words(dict):
         return ids
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_file: str, plain: bool = True) -> TextEncoder:
+    """An encoder that later tasks of the same Python worker use again, with the words it knows."""
+    return TextEncoder(tokenizer_file, plain=plain)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 

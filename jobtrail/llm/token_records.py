@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtrail.llm.encoding import TextEncoder
+from jobtrail.llm.encoding import shared_encoder
 from jobtrail.llm.storage import attempt_file, open_location
 from jobtrail.session import run_folder
 
@@ -71,7 +71,7 @@ def unframe(record: bytes) -> tuple[int | None, bytes]:
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write one partition's documents to a file of its own and list its records."""
-    encoder = TextEncoder(tokenizer_file, plain=False)
+    encoder = shared_encoder(tokenizer_file, plain=False)
     width = 2 if max(*encoder.tokenizer.get_vocab().values(), end_id) < 1 << 16 else 4
     end = _SUM.pack(end_id)
     shard, out, target = TaskContext.get().partitionId(), None, ""
