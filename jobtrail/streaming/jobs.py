@@ -7,7 +7,8 @@ from Spark's file sink (its metadata log) or from ``foreachBatch`` writes keyed
 by the micro-batch id, which a replay overwrites with the same rows.
 
 Lines are de-duplicated by their whole text in the state store, so a copy is
-dropped however late it lands, and the first copy to land is the one kept.
+dropped however late it lands. Of copies that land together the one that arrived
+first is kept.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ LATENESS_SECONDS = 2 * HOUR
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def action_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def action_stream(spark: SparkSession, landing: str, files_per_trigger: int = 100) -> DataFrame:
     """The landed action-log files as a stream, oldest file first."""
     return (
         spark.readStream.schema(ACTION_LINE_SCHEMA)
@@ -44,23 +45,36 @@ def action_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     )
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The first copy of each line text, by arrival, file and line number, in the micro-batch in which it lands.
+
+    The state holds each text with its first copy and the time of its first
+    micro-batch; in any later one the text is known and nothing comes out. The
+    query has to run in update mode.
+    """
+    copy = F.min(F.struct("arrival_time", "file_name", "line_no")).alias("copy")
+    seen = lines.withColumn("now", F.current_timestamp()).groupBy("value").agg(copy, F.min("now").alias("since"))
+    return seen.where(F.col("since") == F.current_timestamp()).select("value", "copy.file_name", "copy.line_no", "copy.arrival_time")
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def usable_stream(lines: DataFrame, action: str | None = None) -> DataFrame:
-    """Usable lines of a stream, each text once (its first copy to land).
+    """Usable lines of a stream, each text once (its first copy), for a query in update mode.
 
     With ``action``, lines of other actions are dropped before their texts
     would enter the state store.
     """
     v = F.col("value")
-    typed = lines.where(is_usable(v)).select("value", "arrival_time", *typed_action_columns(v),
-                                             F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"))
+    usable = lines.where(is_usable(v))
     if action is not None:
-        typed = typed.where(F.col("action") == action)
-    return typed.dropDuplicates(["value"]).withColumn("event_hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / HOUR) * HOUR))
+        usable = usable.where(F.lower(F.trim(raw_field(v, 1))) == action)
+    typed = first_copies(usable).select("value", "arrival_time", *typed_action_columns(v),
+                                        F.to_date(F.substring(raw_field(v, 3), 1, 10)).alias("event_date"))
+    return typed.withColumn("event_hour", F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / HOUR) * HOUR))
 
 
 # Enrichment -------------------------------------------------------------------
@@ -80,9 +94,9 @@ def stream_enrich_actions(spark: SparkSession, landing: str, tables_dir: str, si
 
 def stream_dedup_actions(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
     """Keep each line text once: seen texts live in the checkpointed state store."""
-    first = action_stream(spark, landing).dropDuplicates(["value"])
-    _run(first.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.parquet(sink).select("value", "file_name", "line_no", "arrival_time")
+    log = BatchLog(spark, sink, ACTION_LINE_SCHEMA)
+    _run(first_copies(action_stream(spark, landing)).writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return log.read()
 
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -188,7 +202,7 @@ def _closing_counter(
         merged.unpersist()
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return emitted, state, dropped
 
 
@@ -225,34 +239,23 @@ def stream_bot_alerts(spark: SparkSession, landing: str, out: str, checkpoint: s
 def _pair_totals(
     spark: SparkSession, landing: str, out: str, checkpoint: str, group: list[T.StructField], member: str,
     action: str | None = None,
-) -> VersionedTable:
-    """Maintain per-group line totals and distinct members after every micro-batch.
+) -> DataFrame:
+    """Totals of lines and distinct members per group, up to date after every micro-batch.
 
-    State is one row per (group, member) with its line count; each batch
-    merges its own pair counts into a new version, from which the totals
-    table of the groups is rebuilt.
+    Each micro-batch stores only its own counts per group and member, and
+    readers add them up. So its work doesn't grow with what came before, and a
+    replayed batch replaces its own counts.
     """
-    pair_schema = T.StructType([*group, T.StructField(member, T.LongType()), T.StructField("lines", T.LongType())])
     names = [g.name for g in group]
-    totals_schema = T.StructType([*group, T.StructField("actions", T.LongType()), T.StructField("members", T.LongType())])
-    pairs = VersionedTable(spark, f"{out}/pairs", pair_schema)
-    totals = VersionedTable(spark, f"{out}/totals", totals_schema)
+    log = BatchLog(spark, f"{out}/counts", T.StructType([*group, T.StructField(member, T.LongType()), T.StructField("lines", T.LongType())]))
     stream = usable_stream(action_stream(spark, landing), action)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.groupBy(*names, member).agg(F.count(F.lit(1)).alias("lines"))
-        merged = pairs.read_before(batch_id).unionByName(fresh).groupBy(*names, member).agg(
-            F.sum("lines").cast("bigint").alias("lines")
-        )
-        merged = pairs.write(merged, batch_id)
-        totals.write(
-            merged.groupBy(*names).agg(F.sum("lines").cast("bigint").alias("actions"),
-                                      F.count(F.lit(1)).alias("members")),
-            batch_id,
-        )
+        log.write(batch.groupBy(*names, member).agg(F.count(F.lit(1)).alias("lines")), batch_id)
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return totals
+    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    members = log.read().groupBy(*names, member).agg(F.sum("lines").alias("lines"))
+    return members.groupBy(*names).agg(F.sum("lines").alias("actions"), F.count(F.lit(1)).alias("members"))
 
 
 def stream_job_apply_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
@@ -260,20 +263,19 @@ def stream_job_apply_totals(spark: SparkSession, landing: str, out: str, checkpo
     totals = _pair_totals(
         spark, landing, out, checkpoint, [T.StructField("job_id", T.LongType())], "user_id", "apply",
     )
-    return totals.read().select("job_id", F.col("actions").alias("applies"), F.col("members").alias("appliers"))
+    return totals.select("job_id", F.col("actions").alias("applies"), F.col("members").alias("appliers"))
 
 
 def stream_school_daily_upsert(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Per-school daily lines and distinct users, merged by key each micro-batch.
 
-    Late lines update their own day however late they land; a replayed batch
-    rebuilds the same version from the same earlier version.
+    Late lines update their own day however late they land.
     """
     totals = _pair_totals(
         spark, landing, out, checkpoint,
         [T.StructField("school_id", T.LongType()), T.StructField("event_date", T.DateType())], "user_id",
     )
-    return totals.read().select("school_id", "event_date", "actions", F.col("members").alias("users"))
+    return totals.select("school_id", "event_date", "actions", F.col("members").alias("users"))
 
 
 # Sessions -------------------------------------------------------------------------
@@ -321,7 +323,7 @@ def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint
     horizon = SESSION_GAP_SECONDS + LATENESS_SECONDS
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("user_id", "event_time", "arrival_time").persist()
         now = _advance_clock(spark, clock_state, batch, batch_id)
         late = F.unix_seconds("arrival_time") - F.unix_seconds("event_time")
         points = batch.where(late <= LATENESS_SECONDS).select(
@@ -335,7 +337,7 @@ def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint
         merged.unpersist()
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return emitted.read().unionByName(state.read())
 
 

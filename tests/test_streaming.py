@@ -53,6 +53,21 @@ def test_stream_dedup_keeps_earliest_copy(spark, sf0001, run_twice):
     assert _rows(got) == _rows(want.select("value", "file_name", "line_no", "arrival_time"))
 
 
+def test_the_first_arrival_is_kept_whatever_lands_first(spark, tmp_path):
+    def land(*copies):
+        for file_name, line_no, minute in copies:
+            line = spark.createDataFrame([("0\tview\t7\t2026-03-01 00:00:00\t1\t1", file_name, line_no)], "value string, file_name string, line_no long")
+            line.withColumn("arrival_time", F.expr(f"timestamp'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, 0, {minute})")).write.mode(
+                "append").parquet(str(tmp_path / "landing"))
+        found = jobs.stream_dedup_actions(spark, *(str(tmp_path / n) for n in ("landing", "out", "ck"))).collect()
+        hours = jobs.stream_hourly_action_counts(spark, *(str(tmp_path / n) for n in ("landing", "hours", "hours-ck"))).collect()
+        return [(r.file_name, r.line_no) for r in found], [r.actions for r in hours]
+
+    # several files in one micro-batch, the late copies first
+    assert land(("a", 1, 600), ("c", 1, 30), ("b", 2, 30), ("b", 3, 30)) == ([("b", 2)], [1])
+    assert land(("a", 0, 700)) == ([("b", 2)], [1])
+
+
 def test_stream_quarantine_equals_batch(spark, sf0001, run_twice):
     got = run_twice(lambda l, o, c: jobs.stream_quarantine_lines(spark, l, o, c))
     want = quarantine_action_lines(Tables(spark, sf0001).action_lines()).select("file_name", "line_no", "value", "reason")
