@@ -51,7 +51,7 @@ class _Words(dict):
 @lru_cache(maxsize=2)
 def shared_encoder(tokenizer_file: str, plain: bool = True) -> TextEncoder:
     """An encoder that later tasks of the same Python worker use again, with the words it knows."""
-    return TextEncoder(tokenizer_file, plain=plain)
+    return TextEncoder(tokenizer_file, 1_200_000, plain)
 
 
 class TextEncoder:
