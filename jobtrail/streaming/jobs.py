@@ -9,11 +9,16 @@ by the micro-batch id, which a replay overwrites with the same rows.
 Lines are de-duplicated by their whole text in the state store, so a copy is
 dropped however late it lands. Of copies that land together the one that arrived
 first is kept.
+
+Hours and sessions take two queries: the first drops copies and lines that landed
+too late, the second keeps windows in Spark's state store and emits each once the
+watermark has passed it. The second takes all that the first has found in one
+micro-batch, as lines of the same arrival day may lie in any of its files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +27,7 @@ from jobtrail.plans.actions import enrichable_lines, failure_reason, is_usable,
 from jobtrail.plans.dimensions import job_table
 from jobtrail.plans.enrichment import ENRICHED_COLUMNS, enrich, school_table
 from jobtrail.sources.tables import Tables
-from jobtrail.streaming.state import BatchLog, VersionedTable
+from jobtrail.streaming.state import BatchLog
 
 ACTION_LINE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
@@ -34,6 +39,7 @@ ACTION_LINE_SCHEMA = T.StructType([
 HOUR = 3600
 LATENESS_SECONDS = 2 * HOUR
 SESSION_GAP_SECONDS = 30 * 60
+MOST_AHEAD_SECONDS = 10 * 60
 
 
 def action_stream(spark: SparkSession, landing: str, files_per_trigger: int = 100) -> DataFrame:
@@ -135,88 +141,75 @@ def stream_quarantine_lines(spark: SparkSession, landing: str, out: str, checkpo
     return bad_log.read()
 
 
-# Hour-closing counters --------------------------------------------------------
-
-CLOCK_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
+# Windows that close ------------------------------------------------------------
 
 
-def _advance_clock(spark: SparkSession, clock: VersionedTable, batch: DataFrame, batch_id: int) -> int | None:
-    """The latest landing time seen up to this batch (epoch seconds), stored per batch.
+def _lines_in_time(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, keys: list[T.StructField], close: Column,
+) -> DataFrame:
+    """Counts of the lines that landed in time, per ``keys``, as a stream for Spark's event-time windows.
 
-    It is the previous batch's clock or the batch's own latest arrival,
-    whichever is later, so a replayed batch computes the same value.
+    A line is in time if its first copy lands at ``close`` (epoch seconds) or
+    before. All others are counted per event hour in ``out/dropped``, as are
+    lines dated ``MOST_AHEAD_SECONDS`` or more after they landed: such a wrong
+    clock would close all windows early. Each micro-batch stores its counts
+    under its id, so a replay replaces them, and one hot key is few rows.
     """
-    previous = clock.read_before(batch_id).agg(F.max("seen")).first()[0]
-    latest = batch.agg(F.max(F.unix_seconds("arrival_time"))).first()[0]
-    now = max((v for v in (previous, latest) if v is not None), default=None)
-    clock.write(spark.createDataFrame([(now,)], CLOCK_SCHEMA), batch_id)
-    return now
-
-
-
-def _closing_counter(
-    spark: SparkSession,
-    landing: str,
-    out: str,
-    checkpoint: str,
-    keys: list[str],
-    close_after_seconds: int,
-    emit_above: int = 0,
-) -> tuple[BatchLog, VersionedTable, BatchLog]:
-    """Count usable lines per (event_hour, keys) and emit each hour once closed.
-
-    A line counts when its first copy lands at most ``close_after_seconds``
-    after the start of its event hour; later lines are counted as dropped. An
-    hour is closed once a line has landed past that limit; its counts then
-    leave the open-hours state, and those above ``emit_above`` go to the emitted
-    log. The open state only holds hours that can still change, so it stays
-    small however long the stream runs.
-    """
-    count_fields = [T.StructField("event_hour", T.TimestampType())]
-    count_fields += [T.StructField(k, T.LongType() if k.endswith("_id") else T.StringType()) for k in keys]
-    count_fields += [T.StructField("actions", T.LongType())]
-    counts_schema = T.StructType(count_fields)
-    emitted = BatchLog(spark, f"{out}/emitted", counts_schema)
-    state = VersionedTable(spark, f"{out}/open", counts_schema)
+    names = [k.name for k in keys]
+    in_time = BatchLog(spark, f"{out}/in_time", T.StructType([*keys, T.StructField("n", T.LongType())]))
     dropped = BatchLog(spark, f"{out}/dropped", T.StructType([
-        T.StructField("event_hour", T.TimestampType()), T.StructField("lines", T.LongType())
+        T.StructField("event_hour", T.TimestampType()), T.StructField("n", T.LongType())
     ]))
-    state_clock = VersionedTable(spark, f"{out}/clock", CLOCK_SCHEMA)
-    stream = usable_stream(action_stream(spark, landing))
+    landed = F.unix_seconds("arrival_time")
+    counts = (landed <= close) & (F.unix_seconds("event_time") < landed + MOST_AHEAD_SECONDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hour_s = F.unix_seconds("event_hour")
-        in_time = F.unix_seconds("arrival_time") <= hour_s + close_after_seconds
-        batch = batch.withColumn("_in_time", in_time).persist()
-        now = _advance_clock(spark, state_clock, batch, batch_id)
-        fresh = batch.where("_in_time").groupBy("event_hour", *keys).agg(F.count(F.lit(1)).alias("actions"))
-        merged = state.read_before(batch_id).unionByName(fresh).groupBy("event_hour", *keys).agg(
-            F.sum("actions").cast("bigint").alias("actions")
-        ).persist()
-        closed = F.lit(now is not None) & (F.unix_seconds("event_hour") + close_after_seconds < F.lit(now or 0))
-        dropped.write(
-            batch.where(~F.col("_in_time")).groupBy("event_hour").agg(F.count(F.lit(1)).alias("lines")), batch_id
-        )
-        emitted.write(merged.where(closed & (F.col("actions") > emit_above)), batch_id)
-        state.write(merged.where(~closed), batch_id)
-        merged.unpersist()
+        batch = batch.withColumn("_counts", counts).persist()
+        in_time.write(batch.where("_counts").groupBy(*names).agg(F.count(F.lit(1)).alias("n")), batch_id)
+        dropped.write(batch.where("not _counts").groupBy("event_hour").agg(F.count(F.lit(1)).alias("n")), batch_id)
         batch.unpersist()
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return emitted, state, dropped
+    _run(usable_stream(action_stream(spark, landing)).writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/lines")
+    return in_time.stream()
+
+
+def _emit_closed(windows: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Write each window once, when the watermark has passed it; returns all windows written so far."""
+    spark = windows.sparkSession
+    _run(windows.writeStream.format("parquet").option("path", f"{out}/emitted").outputMode("append"), f"{checkpoint}/windows")
+    return spark.read.schema(windows.schema).parquet(f"{out}/emitted")
+
+
+def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that can still change, from the state store of the query that emits them."""
+    return spark.read.format("statestore").load(f"{checkpoint}/windows")
+
+
+def _hourly_counts(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, key: T.StructField, above: int = 0,
+) -> DataFrame:
+    """Lines per event hour and ``key`` where more than ``above``: closed hours, then those still open."""
+    hour = T.StructField("event_hour", T.TimestampType())
+    close = F.unix_seconds("event_hour") + HOUR + LATENESS_SECONDS
+    lines = _lines_in_time(spark, landing, out, checkpoint, [hour, key], close)
+    windows = lines.withWatermark("event_hour", f"{LATENESS_SECONDS + MOST_AHEAD_SECONDS} seconds").groupBy(
+        F.window("event_hour", f"{HOUR} seconds"), key.name).agg(F.sum("n").alias("actions"))
+    closed = _emit_closed(windows.select(F.col("window.start").alias("event_hour"), key.name, "actions").where(F.col("actions") > above),
+                          out, checkpoint)
+    still_open = _open_windows(spark, checkpoint).select(
+        F.col("key.window.start").alias("event_hour"), f"key.{key.name}", F.col("value.sum").alias("actions"))
+    return closed.unionByName(still_open.where(F.col("actions") > above))
 
 
 def stream_hourly_action_counts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    """Lines per event hour and action; an hour closes two hours after it ends.
+    """Lines per event hour and action; lines that land over two hours after the hour's end don't count.
 
-    Returns the emitted hours and, for hours still open when the available
-    files are consumed, their current counts. Dropped late lines are kept
-    per event hour in ``out/dropped``.
+    ``out/emitted`` gets each hour once, after it closes. The result adds the
+    current counts of hours still open when the available files are consumed.
+    Dropped lines are counted per event hour in ``out/dropped``.
     """
-    emitted, state, _ = _closing_counter(
-        spark, landing, out, checkpoint, ["action"], HOUR + LATENESS_SECONDS
-    )
-    return emitted.read().unionByName(state.read()).select("event_hour", "action", "actions")
+    counts = _hourly_counts(spark, landing, out, checkpoint, T.StructField("action", T.StringType()))
+    return counts.select("event_hour", "action", "actions")
 
 
 def stream_bot_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str, max_per_hour: int = 500) -> DataFrame:
@@ -226,11 +219,30 @@ def stream_bot_alerts(spark: SparkSession, landing: str, out: str, checkpoint: s
     The result adds the hours still open at the end of the available files
     that are already above the limit; their counts can still grow.
     """
-    emitted, state, _ = _closing_counter(
-        spark, landing, out, checkpoint, ["user_id"], HOUR + LATENESS_SECONDS, max_per_hour
-    )
-    early = state.read().where(F.col("actions") > max_per_hour)
-    return emitted.read().unionByName(early).select("user_id", "event_hour", "actions")
+    counts = _hourly_counts(spark, landing, out, checkpoint, T.StructField("user_id", T.LongType()), max_per_hour)
+    return counts.select("user_id", "event_hour", "actions")
+
+
+def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+    """Sessions of each user; lines that land over two hours after their event time don't count.
+
+    ``out/emitted`` gets each session once, when no counted line can extend it
+    any more. The result adds the sessions still open when the available files
+    are consumed.
+    """
+    keys = [T.StructField("user_id", T.LongType()), T.StructField("event_time", T.TimestampType())]
+    lines = _lines_in_time(spark, landing, out, checkpoint, keys, F.unix_seconds("event_time") + LATENESS_SECONDS)
+    # Spark joins a line that comes exactly one gap after the last one, too
+    windows = lines.withWatermark("event_time", f"{LATENESS_SECONDS + MOST_AHEAD_SECONDS} seconds").groupBy(
+        F.session_window("event_time", f"{SESSION_GAP_SECONDS} seconds").alias("window"), "user_id").agg(F.sum("n").alias("actions"))
+
+    def session(window: str) -> list[Column]:
+        last = F.col(f"{window}.end") - F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+        return [F.col(f"{window}.start").alias("session_start"), last.alias("session_end")]
+
+    closed = _emit_closed(windows.select("user_id", *session("window"), "actions"), out, checkpoint)
+    still_open = _open_windows(spark, checkpoint).select("key.user_id", *session("value.session_window"), F.col("value.sum").alias("actions"))
+    return closed.unionByName(still_open)
 
 
 # Running totals -----------------------------------------------------------------
@@ -278,69 +290,6 @@ def stream_school_daily_upsert(spark: SparkSession, landing: str, out: str, chec
     return totals.select("school_id", "event_date", "actions", F.col("members").alias("users"))
 
 
-# Sessions -------------------------------------------------------------------------
-
-SESSION_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("actions", T.LongType()),
-])
-
-
-def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Merge per-user (start, end, actions) intervals closer than ``gap_seconds``.
-
-    A point event is an interval with start = end. Intervals are sorted per
-    user; a new session starts where an interval begins more than the gap
-    after every earlier interval has ended.
-    """
-    w = Window.partitionBy("user_id").orderBy("_s", "_e")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    iv = intervals.withColumn("_s", F.unix_seconds("session_start")).withColumn("_e", F.unix_seconds("session_end"))
-    reach = F.max("_e").over(before)
-    iv = iv.withColumn("_new", reach.isNull() | ((F.col("_s") - reach) > gap_seconds))
-    iv = iv.withColumn("_sid", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return iv.groupBy("user_id", "_sid").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("actions").cast("bigint").alias("actions"),
-    ).drop("_sid")
-
-
-def stream_user_sessions(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    """Sessionise counted lines continuously; emit a session once nothing can extend it.
-
-    A line counts when its first copy lands at most two hours after its event
-    time. Open sessions are state; each batch merges its lines into the open
-    sessions of their users. A session is final once the landing clock has
-    passed its end plus the gap plus the lateness bound, since no counted line
-    can reach it after that. At the end of the available files the result is
-    the emitted sessions and the sessions still open.
-    """
-    emitted = BatchLog(spark, f"{out}/emitted", SESSION_SCHEMA)
-    state = VersionedTable(spark, f"{out}/open", SESSION_SCHEMA)
-    clock_state = VersionedTable(spark, f"{out}/clock", CLOCK_SCHEMA)
-    stream = usable_stream(action_stream(spark, landing))
-    horizon = SESSION_GAP_SECONDS + LATENESS_SECONDS
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("user_id", "event_time", "arrival_time").persist()
-        now = _advance_clock(spark, clock_state, batch, batch_id)
-        late = F.unix_seconds("arrival_time") - F.unix_seconds("event_time")
-        points = batch.where(late <= LATENESS_SECONDS).select(
-            "user_id", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
-            F.lit(1).cast("bigint").alias("actions"),
-        )
-        merged = merge_sessions(state.read_before(batch_id).unionByName(points)).persist()
-        final = F.lit(now is not None) & (F.unix_seconds("session_end") + horizon < F.lit(now or 0))
-        emitted.write(merged.where(final), batch_id)
-        state.write(merged.where(~final), batch_id)
-        merged.unpersist()
-        batch.unpersist()
-
-    _run(stream.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return emitted.read().unionByName(state.read())
-
-
 # DuckDB statements of the final sink contents, over the raw table.
 def _duck(body: str) -> str:
     from jobtrail.plans.actions import USABLE_ACTIONS_DUCKDB_CTE

@@ -1,5 +1,7 @@
 """Streaming jobs: results after a stop and a restart equal the batch results."""
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -130,3 +132,24 @@ def test_stream_sessions_equal_batch(spark, sf0001, run_twice):
     u = u.where(F.unix_seconds("arrival_time") - F.unix_seconds("event_time") <= 7200)
     want = user_sessions(u).select("user_id", "session_start", "session_end", "actions")
     assert _rows(got) == _rows(want)
+
+
+def test_sessions_go_on_across_runs_and_end_once(spark, tmp_path):
+    def land(*lines):
+        """Lines as user, second of the event and second of arrival, and what the job returns and has emitted."""
+        rows = [(f"0\tview\t{user}\t{datetime(2026, 3, 1) + timedelta(seconds=event)}\t1\t1", "f", k,
+                 datetime(2026, 3, 1, tzinfo=timezone.utc) + timedelta(seconds=arrival))
+                for k, (user, event, arrival) in enumerate(lines)]
+        spark.createDataFrame(rows, jobs.ACTION_LINE_SCHEMA).write.mode("append").parquet(str(tmp_path / "landing"))
+        found = jobs.stream_user_sessions(spark, *(str(tmp_path / n) for n in ("landing", "out", "ck")))
+        found = found.select("user_id", F.unix_seconds("session_start") - start, F.unix_seconds("session_end") - start, "actions")
+        return sorted(map(tuple, found.collect())), spark.read.parquet(str(tmp_path / "out/emitted")).count()
+
+    start = int(datetime(2026, 3, 1, tzinfo=timezone.utc).timestamp())
+    assert land() == ([], 0)
+    # a gap of exactly half an hour joins, a second more parts
+    assert land((7, 0, 9), (7, 1800, 1801), (7, 3601, 3601)) == ([(7, 0, 1800, 2), (7, 3601, 3601, 1)], 0)
+    # lines may land two hours late, and join two sessions; one of a clock that runs a day ahead closes nothing
+    assert land((7, 2000, 9200), (8, 2000, 9201), (8, 99_000, 9200)) == ([(7, 0, 3601, 4)], 0)
+    assert land((9, 40_000, 40_000)) == ([(7, 0, 3601, 4), (9, 40_000, 40_000, 1)], 1)
+    assert land((9, 41_000, 41_000)) == ([(7, 0, 3601, 4), (9, 40_000, 41_000, 2)], 1)
