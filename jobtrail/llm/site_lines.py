@@ -19,8 +19,8 @@ BLOCKS = ("address article aside blockquote body br dd div dl dt fieldset figcap
 
 
 def visible_lines(html: Column) -> Column:
-    """Non-empty lines of visible text; scripts, styles, comments and tags are left out."""
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    """Non-empty lines of visible text; scripts, styles, comments and tags are left out, to the end if unclosed."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
     text = F.regexp_replace(text, rf"(?i)</?(?:{'|'.join(BLOCKS)})\b[^>]*>", "\n")
     text = F.regexp_replace(F.regexp_replace(text, r"<[/!?a-zA-Z][^>]*>", ""), r"[ \t\r\f\xA0]+", " ")
     return F.array_remove(F.split(F.trim(text), r" ?\n[ \n]*"), "")
@@ -31,12 +31,14 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def drop_site_lines(pages: DataFrame, most: float = 0.5, fewest_pages: int = 3) -> DataFrame:
+def drop_site_lines(pages: DataFrame, most: float = 0.15, fewest_pages: int = 3) -> DataFrame:
     """Visible text of each page without its site's boilerplate.
 
     Returns page_id, host, text, n_lines and n_dropped. A line goes from every
     page if more than the share ``most`` of its host's pages contain it, and at
-    least ``fewest_pages`` do; on smaller sites repetition says little. Lines are
+    least ``fewest_pages`` do; on smaller sites repetition says little. Articles
+    rarely share a line with one page in seven, while menus and footers often
+    differ between the sections of a site and so miss a higher share. Lines are
     compared without regard to case and runs of blanks. Pages without a host
     form one site. Null html has no lines and an empty text. Repeated rows count
     as pages of their own. An empty table gives an empty result.

@@ -231,6 +231,23 @@ def test_site_lines(spark):
     assert got[10].text == "Menu\nOwn {0}\nShared\nMENU" and (got[10].host, got[11].text, got[12].n_lines) == ("b.example", "", 0)
 
 
+def test_site_lines_equal_brute_force(spark):
+    pick, pages = random.Random(9), []
+    for i in range(400):
+        host = pick.choice(["big.example"] * 6 + ["mid.example", "small.example", "tiny.example"])
+        # each section of a site has its own menu; few lines are shared between articles
+        lines = [f"Menu {pick.randrange(4)}", *(f"text {pick.randrange(60)}" for _ in range(pick.randint(0, 9))), f"own {i}"]
+        pages.append((i, host, lines))
+    rows = [(i, f"https://{host}/{i}", "<p>" + "</p><p>".join(lines) + "</p><script>unclosed") for i, host, lines in pages]
+    for most, fewest in ((0.15, 3), (0.05, 2)):
+        held = Counter((host, line) for _, host, lines in pages for line in set(lines))
+        size = Counter(host for _, host, _ in pages)
+        want = {i: [x for x in lines if held[host, x] < fewest or held[host, x] <= most * size[host]] for i, host, lines in pages}
+        got = site_lines.drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string"), most, fewest).collect()
+        assert {r.page_id: r.text for r in got} == {i: "\n".join(lines) for i, lines in want.items()}
+        assert 0 < sum(r.n_dropped for r in got) < sum(r.n_lines for r in got) / 2
+
+
 @pytest.mark.parametrize("range_bytes", [64, 1 << 20])
 def test_warc_round_trip_in_ranges(spark, range_bytes):
     texts = ["<p>ä</p>", None, "<p>ä</p>", "", "z" * 3000, "\x1f\x8b\x08 not a record"]
