@@ -236,7 +236,7 @@ def test_site_lines_equal_brute_force(spark):
     for i in range(400):
         host = pick.choice(["big.example"] * 6 + ["mid.example", "small.example", "tiny.example"])
         # each section of a site has its own menu; few lines are shared between articles
-        lines = [f"Menu {pick.randrange(4)}", *(f"text {pick.randrange(60)}" for _ in range(pick.randint(0, 9))), f"own {i}"]
+        lines = [f"Menu {pick.randrange(4)}", *(f"text {pick.randrange(400)}" for _ in range(pick.randint(0, 9))), f"own {i}"]
         pages.append((i, host, lines))
     rows = [(i, f"https://{host}/{i}", "<p>" + "</p><p>".join(lines) + "</p><script>unclosed") for i, host, lines in pages]
     for most, fewest in ((0.15, 3), (0.05, 2)):
