@@ -1,4 +1,4 @@
-"""Drop lines that most pages of a site repeat, such as menus and footers.
+"""Drop lines that many pages of a site repeat, such as menus and footers.
 
 A line is judged by the share of its own host's pages that contain it, so the
 same words can be boilerplate on one site and content on another. Lines travel
