@@ -8,9 +8,10 @@ adds up the runs, each phrase in the partition of its own words, so that
 frequent first words load no single task.
 
 A phrase can't be more frequent than its parts. Words are counted first, then
-pairs of frequent words by their hashes alone, then phrases in which every pair
-may be frequent. What is frequent is handed on as a bit set of fixed size; wrong
-hits are counted with the phrases and dropped afterwards.
+pairs of frequent words, then three and four words made of frequent pairs, these
+by their hashes alone, and last the phrases that may be frequent. What is
+frequent is handed on as a bit set of fixed size; wrong hits are counted with the
+phrases and dropped afterwards.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from jobtrail.llm.storage import saved
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_PIECES = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
-PAIR_BITS = 40  # of a pair's hash, by which pairs are counted
+HASH_BITS = 40  # of the hash by which phrases are counted first; all but the last 24 choose a partition
 _ID_BITS = 21
 _ID = 2**_ID_BITS - 1
 _TURN = np.uint64(23)
@@ -107,16 +108,33 @@ def _together(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return first ^ (second << _TURN | second >> np.uint64(64) - _TURN)
 
 
-def _windows(ids: np.ndarray, hashes: np.ndarray, frequent_pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From each word on the longest phrase with frequent pairs only: its first word and the packed rest."""
-    goes_on = np.zeros(len(ids) + 3, bool)
+def _pairs(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two known words stand together, and the hashes of these pairs."""
     at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-    goes_on[at] = may_hold(frequent_pairs, _together(hashes[ids[at]], hashes[ids[at + 1]]))
-    at = np.flatnonzero(goes_on)
-    after = np.concatenate([ids, np.zeros(3, np.int64)])
-    third = after[at + 2] * goes_on[at + 1]
-    fourth = after[at + 3] * (goes_on[at + 1] & goes_on[at + 2])
-    return ids[at], after[at + 1] << 2 * _ID_BITS | third << _ID_BITS | fourth
+    return at, _together(hashes[ids[at]], hashes[ids[at + 1]])
+
+
+def _longer(ids: np.ndarray, hashes: np.ndarray, at: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of the phrases follows another by one word, and the hashes of both together, a word longer than each."""
+    k = np.flatnonzero(at[1:] == at[:-1] + 1)
+    return at[k], _together(hashes[ids[at[k]]], phrases[k + 1])
+
+
+def _frequent(found: tuple[np.ndarray, np.ndarray], frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    kept = may_hold(frequent.value, found[1])
+    return found[0][kept], found[1][kept]
+
+
+def _windows(ids: np.ndarray, hashes: np.ndarray, pairs: Broadcast, longer: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """From each word on the longest phrase that is frequent with all its parts: its first word and the packed rest."""
+    twos = _frequent(_pairs(ids, hashes), pairs)
+    threes = _frequent(_longer(ids, hashes, *twos), longer)
+    fours = _frequent(_longer(ids, hashes, *threes), longer)
+    third, fourth = np.zeros((2, len(ids)), np.int64)
+    third[threes[0]] = ids[threes[0] + 2]
+    fourth[fours[0]] = ids[fours[0] + 3]
+    at = twos[0]
+    return ids[at], ids[at + 1] << 2 * _ID_BITS | third[at] << _ID_BITS | fourth[at]
 
 
 def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -183,21 +201,36 @@ def _count_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
         yield from _run(lang, pa.array([b""]), np.array([n]))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of pairs of frequent words, each as the first bits of its hash."""
+def _count_hashes(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast | None, fewest: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of hashes: of pairs of frequent words or, given the frequent ``pairs``, of three and four words made of them.
+
+    Hashes with the same first bits are one row, with the last three bytes of
+    each and its count. A count stops at ``fewest``, as more makes no difference.
+    """
     known: dict[str, _FrequentWords] = {}
     held, size = [], 0
 
     def run() -> pa.RecordBatch:
-        places, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), pa.array(n)], names=["place", "n"])
+        hashes, n = np.unique(np.concatenate(held), return_counts=True)
+        starts = np.searchsorted(hashes, np.arange(2**(HASH_BITS - 24), dtype=np.uint64) << np.uint64(24))
+        prefixes = np.flatnonzero(np.diff(starts, append=len(hashes)))
+        ends = np.append(starts[prefixes], len(hashes))
+        rests = hashes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        counts = np.minimum(n, fewest).astype(np.min_scalar_type(fewest))
+        packed = [pa.Array.from_buffers(pa.binary(), len(prefixes), [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(x.tobytes())])
+                  for x, width in ((rests, 3), (counts, counts.itemsize))]
+        return pa.RecordBatch.from_arrays([pa.array(prefixes), *packed], names=["prefix", "rests", "counts"])
 
     for lang, found in _words_by_language(batches):
         vocabulary = known.setdefault(lang, _FrequentWords(words.value))
         ids = vocabulary.coded(found)
-        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-        held.append(_together(vocabulary.hashes[ids[at]], vocabulary.hashes[ids[at + 1]]) >> np.uint64(64 - PAIR_BITS))
-        size += len(at)
+        groups = [_pairs(ids, vocabulary.hashes)]
+        if pairs is not None:
+            threes = _longer(ids, vocabulary.hashes, *_frequent(groups[0], pairs))
+            groups = [threes, _longer(ids, vocabulary.hashes, *threes)]
+        for _, hashes in groups:
+            held.append(hashes >> np.uint64(64 - HASH_BITS))
+            size += len(hashes)
         if size > 8 * most:
             yield run()
             held, size = [], 0
@@ -207,15 +240,45 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], words: Broadcast, most: int)
         yield run()
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of phrases of two to four words in which every pair is frequent."""
+def _frequent_hashes(batches: Iterator[pa.RecordBatch], fewest: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Hashes that runs, merged in the order of their prefixes, count ``fewest`` times; holds one prefix at a time and what has just come."""
+    held, size = [], 0
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        hashes, at = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+        return hashes, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+
+    def keys(hashes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array((hashes << np.uint64(64 - HASH_BITS)).view(np.int64))], names=["key"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rests = np.frombuffer(b"".join(batch["rests"].to_pylist()), np.uint8).reshape(-1, 3)
+        prefixes = batch["prefix"].to_numpy().astype(np.uint64) << np.uint64(24)
+        hashes = np.repeat(prefixes, pc.binary_length(batch["rests"]).to_numpy() // 3)
+        hashes |= np.pad(rests, ((0, 0), (0, 1))).view("<u4").ravel()
+        held.append((hashes, np.frombuffer(b"".join(batch["counts"].to_pylist()), np.min_scalar_type(fewest))))
+        size += len(hashes)
+        if size > 8 * most:
+            hashes, n = summed()
+            done = np.searchsorted(hashes, prefixes[-1])
+            yield keys(hashes[:done][n[:done] >= fewest])
+            held, size = [(hashes[done:], n[done:])], 0
+    if held:
+        hashes, n = summed()
+        yield keys(hashes[n >= fewest])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], words: Broadcast, pairs: Broadcast, longer: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of phrases of two to four words that may be frequent."""
     known: dict[str, tuple[_FrequentWords, PhraseTrie]] = {}
     for lang, found in _words_by_language(batches):
         if lang not in known:
             known[lang] = _FrequentWords(words.value), PhraseTrie()
         vocabulary, trie = known[lang]
         ids = vocabulary.coded(found)
-        firsts, rests = _windows(ids, vocabulary.hashes, pairs.value)
+        firsts, rests = _windows(ids, vocabulary.hashes, pairs, longer)
         trie.add(firsts.tolist(), rests.tolist())
         if sum(t.size for _, t in known.values()) > most:
             for name, (vocabulary, trie) in known.items():
@@ -250,10 +313,16 @@ def frequent_phrases(docs: DataFrame, fewest: int = 30, most_in_memory: int = 50
     words = merged(_count_words, "phrase-words")
     share = docs.sparkSession.sparkContext.broadcast
     known_words = share(bits_of(words.where("phrase != ''").select(F.xxhash64("phrase").alias("key")), "key"))
-    pairs = rows.mapInArrow(partial(_count_pairs, words=known_words, most=most_in_memory), "place long, n long").repartition("place")
-    frequent = pairs.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
-    known_pairs = share(bits_of(frequent.select(F.shiftleft("place", 64 - PAIR_BITS).alias("key")), "key"))
-    return words.unionByName(merged(partial(_count_phrases, words=known_words, pairs=known_pairs), "phrases"))
+
+    def frequent(pairs: Broadcast | None) -> Broadcast:
+        runs = rows.mapInArrow(partial(_count_hashes, words=known_words, pairs=pairs, fewest=fewest, most=most_in_memory),
+                               "prefix long, rests binary, counts binary")
+        merged_runs = runs.repartition("prefix").sortWithinPartitions("prefix")
+        return share(bits_of(merged_runs.mapInArrow(partial(_frequent_hashes, fewest=fewest, most=most_in_memory), "key long"), "key"))
+
+    pairs = frequent(None)
+    longer = frequent(pairs)
+    return words.unionByName(merged(partial(_count_phrases, words=known_words, pairs=pairs, longer=longer), "phrases"))
 
 
 def _words_of(phrase: Column, start: Column | int, length: Column | int) -> Column:
