@@ -1,37 +1 @@
 """Column expressions shared by every job: text guards and parsers."""
-
-from jobtrail.functions.text import (
-    EVENT_TIME_PATTERN,
-    INTEGER_TEXT,
-    NUMERIC_TEXT,
-    PLAIN_DECIMAL,
-    ZERO_DECIMAL,
-    field,
-    fields_of,
-    integer_value,
-    is_integer_text,
-    is_numeric_text,
-    is_plain_decimal,
-    numeric_value,
-    truncated_decimal,
-    utc_date_of,
-    utc_timestamp_of,
-)
-
-__all__ = [
-    "EVENT_TIME_PATTERN",
-    "INTEGER_TEXT",
-    "NUMERIC_TEXT",
-    "PLAIN_DECIMAL",
-    "ZERO_DECIMAL",
-    "field",
-    "fields_of",
-    "integer_value",
-    "is_integer_text",
-    "is_numeric_text",
-    "is_plain_decimal",
-    "numeric_value",
-    "truncated_decimal",
-    "utc_date_of",
-    "utc_timestamp_of",
-]

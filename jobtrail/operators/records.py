@@ -1,7 +1,6 @@
-"""Field projection, validation filters and numeric coercion for split lines.
+"""Field projection and checks of split lines, and what a label counts as.
 
-Every operator takes and returns a DataFrame and is written with built-in
-column expressions, so filters reach the scan and no row leaves the JVM.
+All are built-in column expressions, so no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -9,14 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.text import (
-    field,
-    is_integer_text,
-    is_numeric_text,
-    is_zero_decimal,
-    numeric_value,
-    truncated_decimal,
-)
+from jobtrail.functions.text import field, is_numeric_text
 
 
 def project_fields(df: DataFrame, positions: dict[str, int], fields: str = "fields") -> DataFrame:
@@ -24,38 +16,11 @@ def project_fields(df: DataFrame, positions: dict[str, int], fields: str = "fiel
     return df.select(*[field(F.col(fields), pos).alias(name) for name, pos in positions.items()])
 
 
-def filter_integer_fields(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep rows where every listed text column is integer text of any length."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & is_integer_text(F.col(c))
-    return df.where(cond)
-
-
 def filter_min_fields(df: DataFrame, n: int = 51, fields: str = "fields") -> DataFrame:
     """Keep rows whose split line has at least ``n`` fields."""
     return df.where(F.size(fields) >= n)
 
 
-def filter_group(df: DataFrame, column: str = "bg", value: int = 0) -> DataFrame:
-    """Keep rows whose plain decimal text truncates toward zero to ``value``."""
-    if value == 0:
-        return df.where(is_zero_decimal(F.col(column)))
-    return df.where(truncated_decimal(F.col(column)) == F.lit(value))
-
-
-def project_columns(df: DataFrame, exprs: list[str]) -> DataFrame:
-    """Select and order output columns."""
-    return df.selectExpr(*exprs)
-
-
-def coerce_doubles(df: DataFrame, columns: list[str], default: float = 0.0) -> DataFrame:
-    """Parse text columns as doubles; text that is not numeric becomes ``default``."""
-    return df.select(
-        *[numeric_value(F.col(c), default).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
-
-
 def not_numeric_count(columns: list[Column]) -> Column:
     """How many of the given text columns are not numeric text."""
     total = F.lit(0)
@@ -64,15 +29,6 @@ def not_numeric_count(columns: list[Column]) -> Column:
     return total
 
 
-def split_by_label(df: DataFrame, label: str = "label", label_mode: str = "exact") -> tuple[DataFrame, DataFrame]:
-    """Positives (label 1) and negatives (label 0); other labels are in neither.
-
-    ``truncate`` first cuts the label toward zero, so 1.5 is positive.
-    """
-    pos, neg = label_flags(F.col(label), label_mode)
-    return df.where(pos), df.where(neg)
-
-
 def label_flags(label: Column, label_mode: str = "exact") -> tuple[Column, Column]:
     """Boolean columns (is positive, is negative) for a double label."""
     if label_mode == "exact":
@@ -82,13 +38,3 @@ def label_flags(label: Column, label_mode: str = "exact") -> tuple[Column, Colum
         whole = F.when(finite, F.when(label < 0, F.ceil(label)).otherwise(F.floor(label)))
         return F.coalesce(whole == 1, F.lit(False)), F.coalesce(whole == 0, F.lit(False))
     raise ValueError(f"unknown label_mode {label_mode!r}")
-
-
-def filter_above(df: DataFrame, score: str, threshold: float) -> DataFrame:
-    """Keep rows whose score is strictly above the threshold; NaN never is."""
-    return df.where((F.col(score) > F.lit(threshold)) & ~F.isnan(F.col(score)))
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` rows, in no defined order (a look at the data, not a result)."""
-    return df.limit(n)
