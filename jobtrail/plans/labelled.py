@@ -54,8 +54,12 @@ def parse_labelled_lines(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def training_examples(train: DataFrame) -> DataFrame:
-    """Examples fit to train on: label exactly 0.0 or 1.0 and every feature finite."""
-    ex = example_rows(train)
+    """Examples fit to train on: label exactly 0.0 or 1.0 and every feature finite.
+
+    Rows are packed and unpacked before the checks. Otherwise Spark would move
+    the checks below the parsing and parse each field again for every check.
+    """
+    ex = example_rows(train).select(F.inline(F.array(F.struct(*EXAMPLE_COLUMNS))))
     ok = F.col("label").isin(0.0, 1.0)
     for c in FEATURES:
         ok = ok & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))

@@ -91,3 +91,11 @@ def test_feature_drift_is_the_largest_gap_of_shares(spark):
     gap = max(abs(sum(x <= v for x in a) / 5 - sum(x <= v for x in b) / 4) for v in a + b)
     assert got["feature1"] == (5, 4, pytest.approx(gap)) and got["feature9"] == (0, 0, None) and len(got) == 9
     assert {r.ks for r in L.feature_drift(lines(old), lines(old)).collect()} == {0.0, None}
+
+
+def test_training_examples_parse_each_field_once(spark):
+    lines = spark.createDataFrame([("u\t1\t" + "\t".join("123456789"),), ("u\t0\tinf" + "\t1" * 8,)], "value string")
+    examples = L.training_examples(lines)
+    assert [r.feature9 for r in examples.collect()] == [9.0]
+    plan = examples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 10
