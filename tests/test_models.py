@@ -114,3 +114,13 @@ def test_plain_model_reloads_with_same_probabilities(spark, sf0001, tmp_path):
         return (r.uid, repr(r.label), repr(r.probability))
 
     assert sorted(map(key, scores.collect())) == sorted(map(key, again.collect()))
+
+
+def test_trees_fitted_on_kept_vectors_equal_those_of_a_whole_pipeline(spark):
+    rows = spark.range(300).selectExpr("double(id % 7 > 3) AS label", "double(id % 7) AS a", "double(id % 3) AS b").coalesce(1)
+    trees = M.boosted_trees(rounds=3, depth=2)
+    with M.feature_vectors(rows, ["a", "b"], 0.0) as vectors:
+        kept = M.fit_on_vectors(vectors, ["a", "b"], 0.0, trees)
+        assert vectors.is_cached
+    whole = M.fit_pipeline(rows, [*M.boosted_preparation(["a", "b"], 0.0), trees])
+    assert [r.prediction for r in kept.transform(rows).collect()] == [r.prediction for r in whole.transform(rows).collect()]
