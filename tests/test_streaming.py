@@ -153,3 +153,16 @@ def test_sessions_go_on_across_runs_and_end_once(spark, tmp_path):
     assert land((7, 2000, 9200), (8, 2000, 9201), (8, 99_000, 9200)) == ([(7, 0, 3601, 4)], 0)
     assert land((9, 40_000, 40_000)) == ([(7, 0, 3601, 4), (9, 40_000, 40_000, 1)], 1)
     assert land((9, 41_000, 41_000)) == ([(7, 0, 3601, 4), (9, 40_000, 41_000, 2)], 1)
+
+
+def test_texts_and_windows_are_kept_on_disk(spark, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    # a log line made up for the test
+    row = ("0\tapply\t7\t2026-03-01 00:00:00\t1\t1", "f", 1, datetime(2026, 3, 1, tzinfo=timezone.utc))
+    spark.createDataFrame([row], jobs.ACTION_LINE_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    for k, job in enumerate([jobs.stream_job_apply_totals, jobs.stream_dedup_actions, jobs.stream_hourly_action_counts]):
+        assert job(spark, str(tmp_path / "landing"), str(tmp_path / f"out{k}"), str(tmp_path / f"ck{k}")).count() == 1
+        offsets = [p.read_text() for p in (tmp_path / f"ck{k}").rglob("offsets/0")]
+        assert offsets and all("RocksDBStateStoreProvider" in text for text in offsets)
+    assert spark.conf.get(provider) == before
