@@ -20,6 +20,7 @@ _SPACE = rf" \n{_OTHER_SPACE}"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 # runs of white space, and any white space but a blank or a line feed
 _IRREGULAR = re.compile(f"[{_SPACE}][{_SPACE}]|[{_OTHER_SPACE}]").search
+SHARED_WORDS = 300_000  # about 60 MB
 # byte-level vocabularies spell bytes that don't print as characters from U+0100 on
 _HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
 _SPELLING = {b: 256 + k for k, b in enumerate(_HIDDEN)}
@@ -50,8 +51,11 @@ class _Words(dict):
 
 @lru_cache(maxsize=2)
 def shared_encoder(tokenizer_file: str, plain: bool = True) -> TextEncoder:
-    """An encoder that later tasks of the same Python worker use again, with the words it knows."""
-    return TextEncoder(tokenizer_file, 1_200_000, plain)
+    """An encoder that later tasks of the same Python worker use again, with the words it knows.
+
+    The worker holds these words while it does other work, too, so they are few.
+    """
+    return TextEncoder(tokenizer_file, SHARED_WORDS, plain)
 
 
 class TextEncoder:

@@ -60,6 +60,16 @@ def test_signs_that_are_no_letters_have_no_language(spark):
         1: "und", 2: "und", 3: "en", 4: "und", 5: "und"}
 
 
+def test_language_stage_hands_on_columns_that_only_spark_can_hold(spark):
+    known = spark.createDataFrame([(k, f"the house number {k}", "en") for k in range(5)], "doc_id long, text string, lang string")
+    model = language.fit_language_model(known)
+    docs = known.unionByName(spark.createDataFrame([(5, None, "en"), (6, "12", "en")], known.schema)).withColumn(
+        "kept_for", F.expr("make_interval(0, 0, 0, int(doc_id))"))
+    kept = language.in_known_language(docs, model)
+    assert {(r.doc_id, r.days) for r in kept.select("doc_id", F.col("kept_for").cast("string").alias("days")).collect()} == {
+        (0, "0 seconds"), *[(k, f"{k} days") for k in range(1, 5)]}
+
+
 def tasks_with_rows(df):
     return df.select(F.spark_partition_id().alias("task")).distinct().count()
 
