@@ -166,3 +166,16 @@ def test_seen_texts_are_kept_on_disk(spark, tmp_path):
         offsets = [p.read_text() for p in (tmp_path / f"ck{k}").rglob("offsets/0") if p.parts[-3] != "windows"]
         assert offsets and all("RocksDBStateStoreProvider" in text for text in offsets)
     assert spark.conf.get(provider) == before
+
+
+@pytest.mark.parametrize("job, state", [(jobs.stream_bot_alerts, "ck/lines")])
+def test_the_state_of_seen_texts_is_short_and_in_order_of_event_times(spark, tmp_path, job, state):
+    # log lines made up for the test: longer texts come first, then later hours of other users
+    texts = [f"0\tview\t{90 - hour}\t2026-03-01 {hour:02d}:00:00\t1\t1\t{'x' * (3000 - 100 * hour)}" for hour in range(20)]
+    rows = [(text, "f", k, datetime(2026, 3, 1, k // 2, tzinfo=timezone.utc)) for k, text in enumerate(t for t in texts for _ in "ab")]
+    spark.createDataFrame(rows, jobs.ACTION_LINE_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    job(spark, *(str(tmp_path / n) for n in ("landing", "out", "ck")))
+    kept = spark.read.format("statestore").load(str(tmp_path / state)).select("key.*", "value.*").collect()
+    keys = sorted(bytes(r[0]) for r in kept)
+    assert len(keys) == 20 and {len(k) for k in keys} == {39}
+    assert [k[:7].hex() for k in keys] == [f"20260301{hour:02d}0000" for hour in range(20)]
