@@ -168,7 +168,7 @@ def test_seen_texts_are_kept_on_disk(spark, tmp_path):
     assert spark.conf.get(provider) == before
 
 
-@pytest.mark.parametrize("job, state", [(jobs.stream_bot_alerts, "ck/lines")])
+@pytest.mark.parametrize("job, state", [(jobs.stream_bot_alerts, "ck/lines"), (jobs.stream_school_daily_upsert, "ck")])
 def test_the_state_of_seen_texts_is_short_and_in_order_of_event_times(spark, tmp_path, job, state):
     # log lines made up for the test: longer texts come first, then later hours of other users
     texts = [f"0\tview\t{90 - hour}\t2026-03-01 {hour:02d}:00:00\t1\t1\t{'x' * (3000 - 100 * hour)}" for hour in range(20)]
